@@ -29,6 +29,23 @@ def difference(df: DataFrame, keys: Sequence[str], order: str, value: str, out:
     )
 
 
+def _local_lags(df, keys, order, value, lags, roll_lags, width, names, block_rows):
+    """Halo-window lags / lagged rolling means; ``names`` maps (kind, L) to a column name."""
+    need = max([L for L in lags] + [L + width for L in roll_lags] + [0])
+
+    def build(d, w):
+        cols = {}
+        if roll_lags:
+            frame = w.rowsBetween(-(width - 1), 0)
+            d = d.withColumn("_mw", F.when(F.count(value).over(frame) == width, F.avg(value).over(frame)))
+            cols.update({names[("roll", L)]: F.lag("_mw", L + 1).over(w) for L in roll_lags})
+        cols.update({names[("lag", L)]: F.lag(value, L).over(w) for L in lags})
+        d = d.withColumns(cols)
+        return d.drop("_mw") if roll_lags else d
+
+    return halo_apply(df, keys, order, need, 0, build, block_rows)
+
+
 def lag_features(
     df: DataFrame,
     keys: Sequence[str],
@@ -48,28 +65,39 @@ def lag_features(
     non-null.  The rolling mean is computed once per row (``width``-row
     frame) and then lagged by ``L + 1``, instead of ``width`` lags per
     output column.
-    """
-    need = max(list(lags) + [L + width for L in roll_lags] + [0])
 
-    def build(d, w):
-        cols = {}
-        if roll_lags:
-            frame = w.rowsBetween(-(width - 1), 0)
-            d = d.withColumn(
-                "_mw", F.when(F.count(value).over(frame) == width, F.avg(value).over(frame))
-            )
-            cols.update({roll_name.format(L=L): F.lag("_mw", L + 1).over(w) for L in roll_lags})
-        cols.update({lag_name.format(L=L): F.lag(value, L).over(w) for L in lags})
-        return d.withColumns(cols).drop("_mw") if roll_lags else d.withColumns(cols)
-
-    return halo_apply(df, keys, order, need, 0, build, block_rows)
-
-
-def ewm_horizon(alpha: float, min_weight: float = EWM_MIN_WEIGHT) -> int:
-    """Largest row distance whose weight ``(1 - alpha)^i`` is at least ``min_weight``."""
-    if alpha >= 1.0:
-        return 0
-    return int(math.floor(math.log(min_weight) / math.log(1.0 - alpha)))
+    Offsets are grouped into clusters.  Short offsets run as halo windows.
+    A far cluster (say 35,712..35,716 rows, a year back) is computed as
+    small lags around its base offset ``b`` and moved ``b`` steps forward
+    with an equi-join on ``(keys, order + b)``, so no block has to copy in
+    a year of history.
+    """
+    keys = list(keys)
+    lags, roll_lags = sorted(set(lags)), sorted(set(roll_lags))
+    offsets = sorted(set(lags) | set(roll_lags))
+    clusters: list[list[int]] = []
+    for L in offsets:
+        if clusters and L - clusters[-1][-1] <= block_rows:
+            clusters[-1].append(L)
+        else:
+            clusters.append([L])
+    out = df
+    for cl in clusters:
+        base = cl[0] if cl[0] > block_rows else 0
+        cl_lags = [L for L in cl if L in lags]
+        cl_roll = [L for L in cl if L in roll_lags]
+        names = {("lag", L - base): lag_name.format(L=L) for L in cl_lags}
+        names.update({("roll", L - base): roll_name.format(L=L) for L in cl_roll})
+        local_lags = [L - base for L in cl_lags]
+        local_roll = [L - base for L in cl_roll]
+        if base == 0:
+            out = _local_lags(out, keys, order, value, local_lags, local_roll, width, names, block_rows)
+            continue
+        src = df.select(*keys, order, value)
+        local = _local_lags(src, keys, order, value, local_lags, local_roll, width, names, block_rows)
+        moved = local.select(*keys, (F.col(order) + F.lit(base)).alias(order), *names.values())
+        out = out.join(moved, keys + [order], "left")
+    return out
 
 
 def _ewm_step(current, decay: float, horizon: int):
