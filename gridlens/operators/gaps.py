@@ -81,6 +81,31 @@ def find_gaps(
     return gaps.withColumn("gap_no", F.row_number().over(w).cast("int"))
 
 
+def range_join(
+    rows: DataFrame,
+    ranges: DataFrame,
+    keys: Sequence[str],
+    pos: str,
+    lo: str,
+    hi: str,
+    bucket: int = 4096,
+) -> DataFrame:
+    """Rows whose ``pos`` lies in ``[lo, hi]`` of a range of the same series.
+
+    Spark has no range-join operator, so each range is exploded over the
+    ``bucket``-wide position buckets it covers and joined to the rows on
+    (keys, bucket) -- an equi-join that partitions by bucket, so even a
+    single hot series spreads over many tasks -- then filtered exactly.
+    """
+    keys = list(keys)
+    g = ranges.withColumn(
+        "_bk",
+        F.explode(F.sequence(F.floor(F.col(lo) / bucket).cast("long"), F.floor(F.col(hi) / bucket).cast("long"))),
+    )
+    r = rows.withColumn("_bk", F.floor(F.col(pos) / bucket).cast("long"))
+    return r.join(g, keys + ["_bk"]).where(F.col(pos).between(F.col(lo), F.col(hi))).drop("_bk")
+
+
 def gap_windows(
     rows: DataFrame,
     gaps: DataFrame,
@@ -92,24 +117,17 @@ def gap_windows(
 ) -> DataFrame:
     """Rows from ``before`` rows ahead of each gap to ``after`` rows past it.
 
-    A range join: each gap is exploded over the position buckets its window
-    touches, joined to the rows on (keys, bucket), then filtered to the
-    window.  Adds ``offset`` (position minus gap start) and ``in_gap``.
-    Neighbouring gaps each get their own copy of shared rows.
+    Adds ``offset`` (position minus gap start) and ``in_gap``.  Neighbouring
+    gaps each get their own copy of shared rows.
     """
     keys = list(keys)
     g = gaps.select(*keys, "gap_no", "gap_start", "gap_end").withColumns(
         {"_w0": F.col("gap_start") - before, "_w1": F.col("gap_end") + after}
     )
-    g = g.withColumn(
-        "_bk",
-        F.explode(F.sequence(F.floor(F.col("_w0") / bucket).cast("long"), F.floor(F.col("_w1") / bucket).cast("long"))),
-    )
-    r = rows.withColumn("_bk", F.floor(F.col(pos) / bucket).cast("long"))
-    joined = r.join(g, keys + ["_bk"]).where(F.col(pos).between(F.col("_w0"), F.col("_w1")))
+    joined = range_join(rows, g, keys, pos, "_w0", "_w1", bucket)
     return joined.withColumns(
         {
             "offset": (F.col(pos) - F.col("gap_start")).cast("long"),
             "in_gap": F.col(pos).between(F.col("gap_start"), F.col("gap_end")),
         }
-    ).drop("_bk", "_w0", "_w1")
+    ).drop("_w0", "_w1")
