@@ -66,8 +66,8 @@ def build_current_readings(area_load: DataFrame, areas: DataFrame) -> DataFrame:
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current-readings table (built once per input version)."""
     versions = [source_version(spark, table_path(data_dir, n)) for n in ("area_load", "areas")]
-    df = build_current_readings(read_area_load(spark, data_dir), read_areas(spark, data_dir))
-    return materialize(df, stage_path(spark, "current_readings", *versions))
+    return materialize(lambda: build_current_readings(read_area_load(spark, data_dir), read_areas(spark, data_dir)),
+                       stage_path(spark, "current_readings", *versions), spark=spark)
 
 
 def build_regular_panel(current: DataFrame) -> DataFrame:
@@ -96,8 +96,8 @@ def build_regular_panel(current: DataFrame) -> DataFrame:
 def regular_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored regular area panel, partitioned by area (built once per input version)."""
     versions = [source_version(spark, table_path(data_dir, n)) for n in ("area_load", "areas")]
-    df = build_regular_panel(current_readings(spark, data_dir))
     path = stage_path(spark, "regular_panel", *versions)
-    return materialize(df, path, partition_by=["area_id"]).select(
+    return materialize(lambda: build_regular_panel(current_readings(spark, data_dir)), path,
+                       partition_by=["area_id"], spark=spark).select(
         "area_id", "utc_timestamp", "slot", "load_actual", "load_forecast", "observed"
     )

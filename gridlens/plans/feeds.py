@@ -98,15 +98,16 @@ def inputs_version(spark: SparkSession, data_dir: str, *names: str) -> list[str]
 
 def load_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored long load table (built on first use)."""
-    df = build_load_long(read_load_feed(spark, data_dir), read_holidays(spark, data_dir))
-    return materialize(df, stage_path(spark, "load_long", *inputs_version(spark, data_dir, "load_wide", "holiday_calendar")))
+    path = stage_path(spark, "load_long", *inputs_version(spark, data_dir, "load_wide", "holiday_calendar"))
+    return materialize(lambda: build_load_long(read_load_feed(spark, data_dir), read_holidays(spark, data_dir)),
+                       path, spark=spark)
 
 
 def weather_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored long weather table, partitioned by country (built on first use)."""
-    df = build_weather_long(read_weather_feed(spark, data_dir))
     path = stage_path(spark, "weather_long", *inputs_version(spark, data_dir, "weather_wide"))
-    return materialize(df, path, partition_by=["country"]).select(*WEATHER_LONG_COLUMNS)
+    return materialize(lambda: build_weather_long(read_weather_feed(spark, data_dir)), path,
+                       partition_by=["country"], spark=spark).select(*WEATHER_LONG_COLUMNS)
 
 
 def weather_grid(weather: DataFrame) -> DataFrame:

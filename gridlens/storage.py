@@ -73,19 +73,26 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                reuse: bool = True) -> DataFrame:
-    """Write ``df`` as Parquet once and read it back.
-
-    When a completed table already exists at ``path`` and ``reuse`` is true,
-    the costly plan is not run again; the stored table is returned.  Reading
-    back also cuts the lineage, so later stages restart from the table and
-    not from the raw feeds when an executor is lost.
+def materialize(df, path: str, partition_by: list[str] | None = None, reuse: bool = True,
+                spark: SparkSession | None = None, on_write=None) -> DataFrame:
+    """Write a stage table once and read it back.
+
+    ``df`` is a DataFrame or a function returning one; a function is only
+    called (and its plan only built) when the table is not stored yet.
+    When a completed table exists at ``path`` and ``reuse`` is true, the
+    costly plan is not run again.  Reading back also cuts the lineage, so
+    later stages restart from the table and not from the raw feeds when an
+    executor is lost.  ``on_write(stored)`` runs checks on a freshly
+    written table.
     """
-    spark = df.sparkSession
+    if spark is None:
+        spark = df.sparkSession
     if not (reuse and is_complete(spark, path)):
-        writer = df.write.mode("overwrite")
+        frame = df() if callable(df) else df
+        writer = frame.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if on_write is not None:
+            on_write(spark.read.parquet(path))
     return spark.read.parquet(path)
