@@ -37,8 +37,9 @@ def fit_ridge(
     Rows with any NULL feature or label are ignored.  Returns ``group``,
     ``coef`` (intercept first, then ``features`` in order) and ``n_fit``.
     Groups with fewer than ``min_rows`` rows (default: parameters + 1) get
-    no row.  The penalty is ``l2`` times the mean diagonal of ``X'X``, so
-    it scales with the data; the intercept is not penalised.
+    no row.  Each coefficient's penalty is ``l2`` times its own diagonal
+    entry of ``X'X``, which makes the fit invariant to feature scales; the
+    intercept is not penalised.
     """
     group = list(group)
     feats = list(features)
@@ -72,8 +73,9 @@ def fit_ridge(
             a = np.zeros((p, p))
             a[iu] = np.asarray(xtx_flat, dtype=float)
             a = a + np.triu(a, 1).T
-            scale = float(np.mean(np.diag(a)[1:])) if p > 1 else 1.0
-            pen = np.eye(p) * (l2 * (scale if math.isfinite(scale) and scale > 0 else 1.0))
+            diag = np.diag(a).copy()
+            diag[~np.isfinite(diag) | (diag <= 0)] = 1.0
+            pen = np.diag(l2 * diag)
             pen[0, 0] = 0.0
             try:
                 c = np.linalg.solve(a + pen, np.asarray(xty, dtype=float))
