@@ -100,6 +100,13 @@ def lag_features(
     return out
 
 
+def ewm_horizon(alpha: float, min_weight: float = EWM_MIN_WEIGHT) -> int:
+    """Largest row distance whose weight ``(1 - alpha)^i`` is at least ``min_weight``."""
+    if alpha >= 1.0:
+        return 0
+    return int(math.floor(math.log(min_weight) / math.log(1.0 - alpha)))
+
+
 def _ewm_step(current, decay: float, horizon: int):
     def step(acc, e):
         dist = current - e["o"]

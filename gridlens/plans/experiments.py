@@ -152,20 +152,21 @@ def best_imputer_by_gap_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_fills(rows: DataFrame, hidden: DataFrame) -> DataFrame:
     """Exponential-smoothing and harmonic-regression forecasts of the hidden rows.
 
-    Each trial is treated as one gap: models see only rows before it.
+    Each trial is one gap of the series, identified by (n, anchor); its
+    models see only the rows before it.
     """
-    gkey = ["n", "anchor"]
-    trial_rows = rows.crossJoin(F.broadcast(hidden.select(*gkey).distinct()))
-    gaps = hidden.groupBy(*gkey).agg(F.min("pos").alias("gap_start"), F.max("pos").alias("gap_end"))
-    # Each trial sees the series with only its own window hidden; the fit uses rows before it.
-    ets = ets_fill(trial_rows, gaps, gkey, "pos", "load_actual")
-    targets = hidden.select(*gkey, "pos", F.col("anchor").alias("gap_start"))
-    harm = harmonic_fill(rows.crossJoin(F.broadcast(hidden.select(*gkey).distinct())), targets, gkey, "pos",
-                         "load_actual")
-    h = hidden.select(*gkey, "pos", "truth")
+    gid = ["n", "anchor"]
+    series = rows.withColumn("_series", F.lit(1))
+    gaps = hidden.groupBy(*gid).agg(F.min("pos").alias("gap_start"), F.max("pos").alias("gap_end")).withColumn(
+        "_series", F.lit(1)
+    )
+    ets = ets_fill(series, gaps, ["_series"], "pos", "load_actual", gap_id=gid).drop("_series")
+    targets = hidden.select(*gid, "pos", F.col("anchor").alias("gap_start")).withColumn("_series", F.lit(1))
+    harm = harmonic_fill(series, targets, ["_series"], "pos", "load_actual", gap_id=gid)
+    h = hidden.select(*gid, "pos", "truth")
     return (
-        h.join(ets, gkey + ["pos"], "left")
-        .join(harm.select(*gkey, "pos", "harmonic"), gkey + ["pos"], "left")
+        h.join(ets.select(*gid, "pos", "ets"), gid + ["pos"], "left")
+        .join(harm.select(*gid, "pos", "harmonic"), gid + ["pos"], "left")
     )
 
 
