@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.numeric import round_half_even
+from gridlens.functions.numeric import mean_half_even, round_half_even
 
 HOUR_COLUMNS = [f"h{h:02d}" for h in range(24)]
 
@@ -38,7 +38,7 @@ def mean_shape(days: DataFrame, group: Sequence[str], digits: int = 2, with_coun
     NULL when the 24 averages are all equal.
     """
     group = list(group)
-    aggs = [round_half_even(F.avg(c), digits).alias(c) for c in HOUR_COLUMNS]
+    aggs = [mean_half_even(c, digits).alias(c) for c in HOUR_COLUMNS]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("days"))
     avg = days.groupBy(*group).agg(*aggs)
@@ -60,5 +60,5 @@ def weekday_profile(df: DataFrame, keys: Sequence[str], value: str, weekday: str
     return (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, weekday, hour_minute)
-        .agg(round_half_even(F.avg(value), digits).alias("avg_load"), F.count(value).alias("n_values"))
+        .agg(mean_half_even(value, digits).alias("avg_load"), F.count(value).alias("n_values"))
     )

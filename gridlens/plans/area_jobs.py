@@ -15,13 +15,15 @@ from gridlens.functions.calendar import (
     week_start,
     weekday_no,
 )
-from gridlens.functions.numeric import round_half_even, scale_min_max
+from gridlens.functions.numeric import mean_half_even, round_half_even, scale_min_max, sql_mean_half_even
 from gridlens.operators.features import lag_features
 from gridlens.operators.gaps import label_gap_rows
 from gridlens.operators.profiles import HOUR_COLUMNS, complete_days, day_hour_sums, hour_array, weekday_profile
 from gridlens.operators.resample import downsample_mean, upsample
 from gridlens.plans.areas import (
     AREA_LOAD_COLUMNS,
+    CURRENT_READINGS_SQL_BODY,
+    REGULAR_PANEL_SQL_BODY,
     current_readings,
     regular_panel,
     with_validity,
@@ -286,7 +288,81 @@ def seasonal_naive_errors(spark: SparkSession, data_dir: str, horizon: int = 672
 def area_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's mean daily profile (rounded), min-max scaled; flat shapes left out."""
     days = area_day_profile_table(spark, data_dir)
-    avg = days.groupBy("area_id").agg(*[round_half_even(F.avg(c), 2).alias(c) for c in HOUR_COLUMNS])
+    avg = days.groupBy("area_id").agg(*[mean_half_even(c, 2).alias(c) for c in HOUR_COLUMNS])
     avg = avg.withColumns({"_lo": F.least(*HOUR_COLUMNS), "_hi": F.greatest(*HOUR_COLUMNS)})
     shape = F.array(*[scale_min_max(c, "_lo", "_hi") for c in HOUR_COLUMNS])
     return avg.where(F.col("_hi") > F.col("_lo")).select("area_id", shape.alias("shape"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CORRECT_AREA_CLOCK_SQL = """
+SELECT l.area_id, l.utc_timestamp AS stamped_timestamp,
+       l.utc_timestamp - to_minutes(coalesce(a.clock_offset_minutes, 0)) AS utc_timestamp,
+       l.received_at, l.load_actual,
+       CAST(l.utc_timestamp - to_minutes(coalesce(a.clock_offset_minutes, 0)) AS DATE) AS day,
+       CAST(hour(l.utc_timestamp - to_minutes(coalesce(a.clock_offset_minutes, 0))) AS INTEGER) AS hour,
+       hour(l.utc_timestamp - to_minutes(coalesce(a.clock_offset_minutes, 0)))
+         + CASE WHEN minute(l.utc_timestamp) IN (15, 30, 45) THEN minute(l.utc_timestamp) / 60.0 ELSE 0.0 END
+         AS hour_minute,
+       CAST(weekofyear(l.utc_timestamp - to_minutes(coalesce(a.clock_offset_minutes, 0))) AS INTEGER) AS week_of_year,
+       CAST(month(l.utc_timestamp - to_minutes(coalesce(a.clock_offset_minutes, 0))) AS INTEGER) AS month,
+       CAST(year(l.utc_timestamp - to_minutes(coalesce(a.clock_offset_minutes, 0))) AS INTEGER) AS year,
+       CAST(CASE WHEN isodow(l.utc_timestamp - to_minutes(coalesce(a.clock_offset_minutes, 0))) >= 6
+                 THEN 1 ELSE 0 END AS TINYINT) AS is_weekend
+FROM area_load l LEFT JOIN areas a ON a.area_id = l.area_id"""
+
+STATION_WEATHER_SQL = """
+SELECT station_id, utc_timestamp, t AS temperature, d AS radi_direct, f AS radi_diffuse,
+       CAST(CASE WHEN t < 15.5 THEN 1 ELSE 0 END AS INTEGER) AS hdd,
+       CAST(CASE WHEN t > 15.5 THEN 1 ELSE 0 END AS INTEGER) AS cdd
+FROM (
+  SELECT DISTINCT ON (station_id, utc_timestamp) station_id, utc_timestamp,
+         CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS t,
+         CASE WHEN isnan(radiation_direct_horizontal) THEN NULL ELSE radiation_direct_horizontal END AS d,
+         CASE WHEN isnan(radiation_diffuse_horizontal) THEN NULL ELSE radiation_diffuse_horizontal END AS f
+  FROM area_weather
+)"""
+
+AREA_WEEKDAY_PROFILES_SQL = f"""WITH {CURRENT_READINGS_SQL_BODY}
+SELECT area_id, CAST(isodow(utc_timestamp) AS INTEGER) AS weekday_no,
+       hour(utc_timestamp) + CASE WHEN minute(utc_timestamp) IN (15, 30, 45) THEN minute(utc_timestamp) / 60.0
+                                  ELSE 0.0 END AS hour_minute,
+       {sql_mean_half_even('load_actual', 2)} AS avg_load, count(load_actual) AS n_values
+FROM current_readings WHERE load_actual IS NOT NULL GROUP BY ALL"""
+
+_AREA_HOUR_SUMS = ", ".join(f"sum(load_actual) FILTER (WHERE hour(utc_timestamp) = {h})" for h in range(24))
+
+AREA_DAY_PROFILES_SQL = f"""WITH {CURRENT_READINGS_SQL_BODY},
+days AS (SELECT area_id, CAST(utc_timestamp AS DATE) AS day, [{_AREA_HOUR_SUMS}] AS hourly
+         FROM current_readings GROUP BY ALL)
+SELECT area_id, day, hourly FROM days WHERE list_count(hourly) = 24"""
+
+AREA_CALENDAR_FEATURES_SQL = f"""WITH {CURRENT_READINGS_SQL_BODY},
+holidays AS (SELECT DISTINCT country, day FROM holiday_calendar)
+SELECT c.area_id, c.utc_timestamp, a.country, CAST(c.utc_timestamp AS DATE) AS day,
+       CAST(date_diff('day', DATE '0001-01-01', CAST(c.utc_timestamp AS DATE)) + 1 AS INTEGER) AS day_ordinal,
+       CAST(hour(c.utc_timestamp) AS INTEGER) AS hour,
+       hour(c.utc_timestamp) + CASE WHEN minute(c.utc_timestamp) IN (15, 30, 45) THEN minute(c.utc_timestamp) / 60.0
+                                    ELSE 0.0 END AS hour_minute,
+       CAST(weekofyear(c.utc_timestamp) AS INTEGER) AS week_of_year,
+       CAST(CAST(c.utc_timestamp AS DATE) - (isodow(c.utc_timestamp) - 1) * INTERVAL 1 DAY AS DATE) AS week_start,
+       CAST(month(c.utc_timestamp) AS INTEGER) AS month, CAST(year(c.utc_timestamp) AS INTEGER) AS year,
+       CAST(CASE WHEN isodow(c.utc_timestamp) >= 6 THEN 1 ELSE 0 END AS TINYINT) AS is_weekend,
+       CAST(CASE WHEN h.day IS NOT NULL THEN 1 ELSE 0 END AS TINYINT) AS is_holiday,
+       CAST(CASE WHEN hour(c.utc_timestamp) BETWEEN 7 AND 19 THEN 1 ELSE 0 END AS INTEGER) AS day_or_night
+FROM current_readings c JOIN areas a ON a.area_id = c.area_id
+LEFT JOIN holidays h ON h.country = a.country AND h.day = CAST(c.utc_timestamp AS DATE)"""
+
+SEASONAL_NAIVE_ERRORS_SQL = f"""WITH {REGULAR_PANEL_SQL_BODY},
+sized AS (SELECT area_id, max(slot) AS last_slot, count(*) AS n FROM regular_panel GROUP BY area_id),
+ev AS (
+  SELECT p.area_id, p.load_actual AS actual, q.load_actual AS naive
+  FROM regular_panel p JOIN sized s ON s.area_id = p.area_id
+  LEFT JOIN regular_panel q ON q.area_id = p.area_id AND q.slot = p.slot - 672
+  WHERE s.n >= 1344 AND p.slot > s.last_slot - 672
+),
+errs AS (SELECT area_id, actual, CASE WHEN actual IS NOT NULL AND naive IS NOT NULL THEN naive - actual END AS e FROM ev)
+SELECT area_id, count(e) AS n, avg(abs(e)) AS mae,
+       100.0 * avg(CASE WHEN actual <> 0 THEN abs(e) / abs(actual) END) AS mape
+FROM errs GROUP BY area_id"""

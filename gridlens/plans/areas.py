@@ -101,3 +101,31 @@ def regular_panel(spark: SparkSession, data_dir: str) -> DataFrame:
                        partition_by=["area_id"], spark=spark).select(
         "area_id", "utc_timestamp", "slot", "load_actual", "load_forecast", "observed"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Latest valid version of every area quarter hour.
+CURRENT_READINGS_SQL_BODY = """
+current_readings AS (
+  SELECT area_id, country, utc_timestamp, load_actual, load_forecast, received_at FROM (
+    SELECT l.*, row_number() OVER (PARTITION BY l.area_id, l.utc_timestamp ORDER BY l.received_at DESC) AS rn
+    FROM area_load l JOIN areas a ON a.area_id = l.area_id
+    WHERE l.load_actual IS NULL
+       OR (NOT isnan(l.load_actual) AND l.load_actual >= 0
+           AND (a.capacity_mw IS NULL OR l.load_actual <= a.capacity_mw))
+  ) WHERE rn = 1
+)"""
+
+CURRENT_READINGS_SQL = f"WITH {CURRENT_READINGS_SQL_BODY}\nSELECT * FROM current_readings"
+
+REGULAR_PANEL_SQL_BODY = f"""{CURRENT_READINGS_SQL_BODY},
+area_bounds AS (SELECT area_id, min(utc_timestamp) AS f, max(utc_timestamp) AS l FROM current_readings GROUP BY area_id),
+area_grid AS (SELECT area_id, f, unnest(generate_series(f, l, INTERVAL 15 MINUTE)) AS utc_timestamp FROM area_bounds),
+regular_panel AS (
+  SELECT g.area_id, g.utc_timestamp, CAST((epoch(g.utc_timestamp) - epoch(g.f)) / 900 AS BIGINT) AS slot,
+         c.load_actual, c.load_forecast, c.area_id IS NOT NULL AS observed
+  FROM area_grid g LEFT JOIN current_readings c ON c.area_id = g.area_id AND c.utc_timestamp = g.utc_timestamp
+)"""
+
+REGULAR_PANEL_SQL = f"WITH {REGULAR_PANEL_SQL_BODY}\nSELECT * FROM regular_panel"

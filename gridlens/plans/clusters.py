@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions.numeric import round_half_even
+from gridlens.functions.numeric import mean_half_even, round_half_even
 from gridlens.operators.cluster import lloyd_labels, ward_labels
 from gridlens.operators.profiles import HOUR_COLUMNS, complete_days, day_hour_sums, hour_array
 from gridlens.plans.area_jobs import area_shapes
@@ -56,7 +56,7 @@ def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = day_profiles(spark, data_dir)
     joined = labels.join(prof, ["country", "day"])
     per = joined.groupBy("variant", "k", "cluster").agg(
-        F.count(F.lit(1)).alias("_days"), *[round_half_even(F.avg(c), 2).alias(c) for c in HOUR_COLUMNS]
+        F.count(F.lit(1)).alias("_days"), *[mean_half_even(c, 2).alias(c) for c in HOUR_COLUMNS]
     )
     totals = labels.groupBy("variant", "k").agg(F.count(F.lit(1)).alias("_total"))
     per = per.join(totals, ["variant", "k"]).withColumns(

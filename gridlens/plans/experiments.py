@@ -86,14 +86,15 @@ def interpolator_fills(rows: DataFrame, hidden: DataFrame) -> DataFrame:
     # Weekday profile without the trial's own hidden rows.
     cell = ["weekday_no", "hour_minute"]
     totals = rows.where(F.col("load_actual").isNotNull()).groupBy(*cell).agg(
-        F.sum("load_actual").alias("_tot_s"), F.count("load_actual").alias("_tot_c")
+        F.sum(F.col("load_actual").cast("decimal(38,6)")).alias("_tot_s"), F.count("load_actual").alias("_tot_c")
     )
     own = hidden.where(F.col("truth").isNotNull()).groupBy("n", "anchor", *cell).agg(
-        F.sum("truth").alias("_own_s"), F.count("truth").alias("_own_c")
+        F.sum(F.col("truth").cast("decimal(38,6)")).alias("_own_s"), F.count("truth").alias("_own_c")
     )
     h = hidden.join(totals, cell, "left").join(own, ["n", "anchor", *cell], "left")
     rest_c = F.col("_tot_c") - F.coalesce(F.col("_own_c"), F.lit(0))
-    profile = F.when(rest_c > 0, round_half_even((F.col("_tot_s") - F.coalesce(F.col("_own_s"), F.lit(0.0))) / rest_c, 2))
+    rest_s = (F.col("_tot_s") - F.coalesce(F.col("_own_s"), F.lit(0).cast("decimal(38,6)"))).cast("decimal(38,12)")
+    profile = F.when(rest_c > 0, F.bround(rest_s / rest_c, 2).cast("double"))
     return h.select(
         "n", "anchor", "pos", "truth",
         F.inline(F.array(

@@ -177,3 +177,75 @@ __all__ = [
     "weather_grid",
     "weather_long",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _load_values(suffix: str, countries=MODEL_COUNTRIES) -> str:
+    return ", ".join(f"('{c}', {c}{suffix})" for c in countries)
+
+
+# Long load from the wide feed: distinct feed rows, NaN as NULL, from the common start.
+LOAD_LONG_SQL_BODY = f"""
+feed AS (SELECT DISTINCT ON (utc_timestamp) * FROM load_wide),
+load_raw AS (
+  SELECT strptime(f.utc_timestamp, '%Y-%m-%dT%H:%M:%SZ') AS utc_timestamp, v.country,
+         CASE WHEN isnan(v.x) THEN NULL ELSE v.x END AS load_actual
+  FROM feed f, LATERAL (VALUES {_load_values(LOAD_ACTUAL_SUFFIX)}) AS v(country, x)
+),
+common_start AS (
+  SELECT max(first_ts) AS s FROM (
+    SELECT country, min(utc_timestamp) FILTER (WHERE load_actual IS NOT NULL) AS first_ts
+    FROM load_raw GROUP BY country)
+),
+holidays AS (SELECT DISTINCT country, day FROM holiday_calendar),
+load_long AS (
+  SELECT r.utc_timestamp, r.country, r.load_actual,
+         CAST(r.utc_timestamp AS DATE) AS day,
+         CAST(date_diff('day', DATE '0001-01-01', CAST(r.utc_timestamp AS DATE)) + 1 AS INTEGER) AS day_ordinal,
+         CAST(hour(r.utc_timestamp) AS INTEGER) AS hour,
+         hour(r.utc_timestamp) + CASE WHEN minute(r.utc_timestamp) IN (15, 30, 45)
+                                      THEN minute(r.utc_timestamp) / 60.0 ELSE 0.0 END AS hour_minute,
+         CAST(weekofyear(r.utc_timestamp) AS INTEGER) AS week_of_year,
+         CAST(month(r.utc_timestamp) AS INTEGER) AS month,
+         CAST(year(r.utc_timestamp) AS INTEGER) AS year,
+         CAST(CASE WHEN isodow(r.utc_timestamp) >= 6 THEN 1 ELSE 0 END AS TINYINT) AS is_weekend,
+         CAST(CASE WHEN h.day IS NOT NULL THEN 1 ELSE 0 END AS TINYINT) AS is_holiday
+  FROM load_raw r CROSS JOIN common_start c
+  LEFT JOIN holidays h ON h.country = r.country AND h.day = CAST(r.utc_timestamp AS DATE)
+  WHERE r.utc_timestamp >= c.s
+)"""
+
+LOAD_LONG_SQL = f"WITH {LOAD_LONG_SQL_BODY}\nSELECT * FROM load_long"
+
+
+def _weather_values(countries=MODEL_COUNTRIES) -> str:
+    return ", ".join(
+        f"('{c}', {c}_temperature, {c}_radiation_direct_horizontal, {c}_radiation_diffuse_horizontal)"
+        for c in countries
+    )
+
+
+# Long weather with daily statistics and degree flags.
+WEATHER_LONG_SQL_BODY = f"""
+wfeed AS (SELECT DISTINCT ON (utc_timestamp) * FROM weather_wide),
+weather_raw AS (
+  SELECT strptime(f.utc_timestamp, '%Y-%m-%dT%H:%M:%SZ') AS utc_timestamp, v.country,
+         CASE WHEN isnan(v.t) THEN NULL ELSE v.t END AS temperature,
+         CASE WHEN isnan(v.d) THEN NULL ELSE v.d END AS radi_direct,
+         CASE WHEN isnan(v.f) THEN NULL ELSE v.f END AS radi_diffuse
+  FROM wfeed f, LATERAL (VALUES {_weather_values()}) AS v(country, t, d, f)
+),
+weather_long AS (
+  SELECT utc_timestamp, country, temperature, radi_direct, radi_diffuse,
+         CAST(utc_timestamp AS DATE) AS day,
+         avg(temperature) OVER (PARTITION BY country, CAST(utc_timestamp AS DATE)) AS mean_temp,
+         max(temperature) OVER (PARTITION BY country, CAST(utc_timestamp AS DATE)) AS max_temp,
+         min(temperature) OVER (PARTITION BY country, CAST(utc_timestamp AS DATE)) AS min_temp,
+         CAST(CASE WHEN temperature < 15.5 THEN 1 ELSE 0 END AS INTEGER) AS hdd,
+         CAST(CASE WHEN temperature > 15.5 THEN 1 ELSE 0 END AS INTEGER) AS cdd
+  FROM weather_raw
+)"""
+
+WEATHER_LONG_SQL = f"WITH {WEATHER_LONG_SQL_BODY}\nSELECT * FROM weather_long"

@@ -10,9 +10,19 @@ from gridlens.functions.numeric import nan_to_null
 from gridlens.operators.gaps import find_gaps, gap_windows
 from gridlens.operators.reshape import filter_time_range, unpivot_measures
 from gridlens.operators.sequence import positions
-from gridlens.plans.feeds import aligned_panel, distinct_feed_rows, load_long, weather_grid, weather_long
+from gridlens.plans.feeds import (
+    LOAD_LONG_SQL_BODY,
+    aligned_panel,
+    distinct_feed_rows,
+    load_long,
+    weather_grid,
+    weather_long,
+)
 from gridlens.sources.feeds import (
     LOAD_ACTUAL_SUFFIX,
+    LOAD_FEED_COUNTRIES,
+    LOAD_FEED_SCHEMA,
+    WEATHER_FEED_SCHEMA,
     LOAD_FORECAST_SUFFIX,
     read_load_feed,
     read_table,
@@ -245,3 +255,117 @@ __all__ = [
     "series_coverage",
     "series_null_counts",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FEED_LOAD_VALUES = ", ".join(f"('{c}', {c}{LOAD_ACTUAL_SUFFIX})" for c in LOAD_FEED_COUNTRIES)
+
+# Every country's load per distinct feed timestamp, with its row position.
+FEED_LOAD_SQL_BODY = f"""
+feed AS (SELECT DISTINCT ON (utc_timestamp) * FROM load_wide),
+feed_load AS (
+  SELECT strptime(f.utc_timestamp, '%Y-%m-%dT%H:%M:%SZ') AS ts, v.country,
+         CASE WHEN isnan(v.x) THEN NULL ELSE v.x END AS load_actual
+  FROM feed f, LATERAL (VALUES {_FEED_LOAD_VALUES}) AS v(country, x)
+),
+feed_pos AS (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY ts) - 1 AS pos,
+         count(*) OVER (PARTITION BY country) AS n_rows
+  FROM feed_load
+)"""
+
+SERIES_COVERAGE_SQL = f"""WITH {FEED_LOAD_SQL_BODY}
+SELECT country,
+       min(ts) FILTER (WHERE load_actual IS NOT NULL) AS first_valid_ts,
+       max(ts) FILTER (WHERE load_actual IS NOT NULL) AS last_valid_ts,
+       count(load_actual) AS valid_rows,
+       coalesce(CAST((epoch(max(ts) FILTER (WHERE load_actual IS NOT NULL))
+                      - epoch(min(ts) FILTER (WHERE load_actual IS NOT NULL))) / 900 AS BIGINT) + 1, 0) AS span_rows,
+       count(load_actual) / 96.0 AS days,
+       count(load_actual) / 96.0 / 365.0 AS years
+FROM feed_load GROUP BY country"""
+
+GAP_TABLE_SQL_BODY = f"""{FEED_LOAD_SQL_BODY},
+gap_rows AS (
+  SELECT *, pos - row_number() OVER (PARTITION BY country ORDER BY ts) AS grp
+  FROM feed_pos WHERE load_actual IS NULL
+),
+gap_runs AS (
+  SELECT country, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS length,
+         min(pos) AS first_pos, max(pos) AS last_pos, max(n_rows) AS n_rows
+  FROM gap_rows GROUP BY country, grp
+),
+gap_table AS (
+  SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY start_ts) AS INTEGER) AS gap_no,
+         start_ts, end_ts, CAST(length AS BIGINT) AS length,
+         first_pos = 0 AS is_leading, last_pos = n_rows - 1 AS is_trailing
+  FROM gap_runs
+)"""
+
+GAP_TABLE_SQL = f"WITH {GAP_TABLE_SQL_BODY}\nSELECT * FROM gap_table"
+
+GAP_LENGTH_HISTOGRAM_SQL = f"""WITH {GAP_TABLE_SQL_BODY},
+binned AS (
+  SELECT country, CAST(1 + 5 * floor((length - 1) / 5) AS BIGINT) AS bin_start, length
+  FROM gap_table WHERE NOT is_leading AND NOT is_trailing
+)
+SELECT country, bin_start, count(*) AS gaps, CAST(sum(length) AS BIGINT) AS missing_rows
+FROM binned GROUP BY country, bin_start
+UNION ALL
+SELECT 'ALL', bin_start, count(*), CAST(sum(length) AS BIGINT) FROM binned GROUP BY bin_start"""
+
+_FEED_PAIR_VALUES = ", ".join(
+    f"('{c}', {c}{LOAD_ACTUAL_SUFFIX}, {c}{LOAD_FORECAST_SUFFIX})" for c in LOAD_FEED_COUNTRIES
+)
+
+PUBLISHED_FORECAST_ERRORS_SQL = f"""WITH
+feed AS (SELECT DISTINCT ON (utc_timestamp) * FROM load_wide),
+pairs AS (
+  SELECT v.country,
+         CASE WHEN isnan(v.a) THEN NULL ELSE v.a END AS actual,
+         CASE WHEN isnan(v.f) THEN NULL ELSE v.f END AS forecast
+  FROM feed, LATERAL (VALUES {_FEED_PAIR_VALUES}) AS v(country, a, f)
+),
+errs AS (SELECT country, actual, CASE WHEN actual IS NOT NULL AND forecast IS NOT NULL THEN forecast - actual END AS e FROM pairs)
+SELECT country, count(e) AS n, avg(abs(e)) AS mae,
+       100.0 * avg(CASE WHEN actual <> 0 THEN abs(e) / abs(actual) END) AS mape, avg(e) AS bias
+FROM errs GROUP BY country"""
+
+_LOAD_MEASURES = [f.name for f in LOAD_FEED_SCHEMA.fields if f.name not in TIMESTAMP_COLUMNS]
+_WEATHER_MEASURES = [f.name for f in WEATHER_FEED_SCHEMA.fields if f.name not in TIMESTAMP_COLUMNS]
+
+FEED_COLUMN_INVENTORY_SQL = f"""WITH
+feed AS (SELECT DISTINCT ON (utc_timestamp) * FROM load_wide),
+cells AS (
+  SELECT strptime(utc_timestamp, '%Y-%m-%dT%H:%M:%SZ') AS ts, column_name,
+         CASE WHEN isnan(v) THEN NULL ELSE v END AS v
+  FROM feed UNPIVOT INCLUDE NULLS (v FOR column_name IN ({", ".join(_LOAD_MEASURES)}))
+)
+SELECT column_name, substring(column_name, 1, 2) AS prefix, substring(column_name, 4) AS measure,
+       count(v) AS non_null, min(ts) FILTER (WHERE v IS NOT NULL) AS first_ts,
+       max(ts) FILTER (WHERE v IS NOT NULL) AS last_ts
+FROM cells GROUP BY column_name"""
+
+MISSINGNESS_BY_MONTH_SQL = f"""WITH
+lfeed AS (SELECT DISTINCT ON (utc_timestamp) * FROM load_wide),
+wfeed AS (SELECT DISTINCT ON (utc_timestamp) * FROM weather_wide),
+cells AS (
+  SELECT 'load_wide' AS feed, utc_timestamp, column_name, v
+  FROM lfeed UNPIVOT INCLUDE NULLS (v FOR column_name IN ({", ".join(_LOAD_MEASURES)}))
+  UNION ALL
+  SELECT 'weather_wide', utc_timestamp, column_name, v
+  FROM wfeed UNPIVOT INCLUDE NULLS (v FOR column_name IN ({", ".join(_WEATHER_MEASURES)}))
+)
+SELECT feed, column_name,
+       CAST(date_trunc('month', strptime(utc_timestamp, '%Y-%m-%dT%H:%M:%SZ')) AS DATE) AS month_start,
+       count(*) AS rows, count(*) FILTER (WHERE v IS NULL OR isnan(v)) AS nulls,
+       (count(*) FILTER (WHERE v IS NULL OR isnan(v))) / count(*) AS null_share
+FROM cells GROUP BY ALL"""
+
+BOUND_TIME_RANGE_SQL = (
+    "WITH " + LOAD_LONG_SQL_BODY
+    + f"""
+SELECT country, utc_timestamp, load_actual, day FROM load_long
+WHERE utc_timestamp BETWEEN TIMESTAMP '{MODEL_PERIOD_START}' AND TIMESTAMP '{MODEL_PERIOD_END}'"""
+)

@@ -16,13 +16,14 @@ from gridlens.functions.calendar import (
     weekday_name,
     weekday_no,
 )
+from gridlens.functions.numeric import sql_mean_half_even
 from gridlens.operators.decompose import classical_decompose, multi_seasonal_decompose, smooth_decompose
 from gridlens.operators.features import difference, ewm_means
 from gridlens.operators.profiles import HOUR_COLUMNS, complete_days, day_hour_sums, mean_shape, weekday_profile
 from gridlens.operators.resample import downsample_mean, interpolate_linear
 from gridlens.operators.sequence import neighbours, positions
 from gridlens.operators.wavelet import dwt_level, wavedec
-from gridlens.plans.feeds import aligned_panel, flag_holidays, load_long, weather_long
+from gridlens.plans.feeds import LOAD_LONG_SQL_BODY, aligned_panel, flag_holidays, load_long, weather_long
 from gridlens.sources.feeds import read_holidays
 
 KEYS = ["country"]
@@ -267,3 +268,116 @@ def wavelet_multilevel(spark: SparkSession, data_dir: str, levels: int = 10) ->
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "Window")]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LL = LOAD_LONG_SQL_BODY
+
+_HOUR_SUMS = ",\n       ".join(f"sum(load_actual) FILTER (WHERE hour = {h}) AS h{h:02d}" for h in range(24))
+_ALL_HOURS = " AND ".join(f"h{h:02d} IS NOT NULL" for h in range(24))
+
+DAY_HOUR_MATRIX_SQL_BODY = f"""{_LL},
+day_hours AS (
+  SELECT country, day,
+       {_HOUR_SUMS}
+  FROM load_long GROUP BY country, day
+),
+day_hour_matrix AS (SELECT * FROM day_hours WHERE {_ALL_HOURS})"""
+
+DAY_HOUR_MATRIX_SQL = f"WITH {DAY_HOUR_MATRIX_SQL_BODY}\nSELECT * FROM day_hour_matrix"
+
+_HOUR_AVGS = ", ".join(f"{sql_mean_half_even(f'h{h:02d}', 2)} AS h{h:02d}" for h in range(24))
+_HOUR_ROWS = ", ".join(f"({h}, h{h:02d})" for h in range(24))
+_HOUR_LIST = ", ".join(f"h{h:02d}" for h in range(24))
+
+LOAD_SHAPE_BY_COUNTRY_SQL = f"""WITH {DAY_HOUR_MATRIX_SQL_BODY},
+means AS (SELECT country, {_HOUR_AVGS} FROM day_hour_matrix GROUP BY country),
+bounds AS (SELECT *, least({_HOUR_LIST}) AS lo, greatest({_HOUR_LIST}) AS hi FROM means)
+SELECT country, v.hour, v.avg_load,
+       CASE WHEN hi > lo THEN (v.avg_load - lo) / (hi - lo) END AS shape
+FROM bounds, LATERAL (VALUES {_HOUR_ROWS}) AS v(hour, avg_load)"""
+
+WEEKDAY_TIME_PROFILE_SQL = f"""WITH {_LL}
+SELECT country, strftime(utc_timestamp, '%a') AS weekday, CAST(isodow(utc_timestamp) AS INTEGER) AS weekday_no,
+       hour_minute, {sql_mean_half_even('load_actual', 2)} AS avg_load, count(load_actual) AS n_values
+FROM load_long WHERE load_actual IS NOT NULL GROUP BY ALL"""
+
+LOAD_FIRST_DIFFERENCE_SQL = f"""WITH {_LL}
+SELECT country, utc_timestamp, load_actual,
+       load_actual - lag(load_actual) OVER (PARTITION BY country ORDER BY utc_timestamp) AS diff
+FROM load_long"""
+
+TRAILING_HOLDOUT_SPLIT_SQL = f"""WITH {_LL}
+SELECT country, utc_timestamp, day,
+       CASE WHEN day < (SELECT max(day) FROM load_long) - INTERVAL 7 DAY THEN 'train' ELSE 'test' END AS split
+FROM load_long"""
+
+_NEIGHBOURS = f"""{_LL},
+nb AS (
+  SELECT country, utc_timestamp, load_actual, epoch(utc_timestamp) AS s,
+         last_value(CASE WHEN load_actual IS NOT NULL THEN epoch(utc_timestamp) END IGNORE NULLS) OVER w_up AS ps,
+         last_value(load_actual IGNORE NULLS) OVER w_up AS pv,
+         first_value(CASE WHEN load_actual IS NOT NULL THEN epoch(utc_timestamp) END IGNORE NULLS) OVER w_dn AS ns,
+         first_value(load_actual IGNORE NULLS) OVER w_dn AS nv
+  FROM load_long
+  WINDOW w_up AS (PARTITION BY country ORDER BY utc_timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         w_dn AS (PARTITION BY country ORDER BY utc_timestamp ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+)"""
+
+INTERPOLATE_GAPS_LINEAR_SQL = f"""WITH {_NEIGHBOURS}
+SELECT country, utc_timestamp,
+       CASE WHEN load_actual IS NOT NULL THEN load_actual
+            WHEN ps IS NOT NULL AND ns IS NOT NULL THEN pv + (nv - pv) * (s - ps) / (ns - ps)
+            ELSE pv END AS load_actual,
+       load_actual IS NULL AND pv IS NOT NULL AS filled
+FROM nb"""
+
+FILL_GAPS_NEAREST_SQL = f"""WITH {_NEIGHBOURS}
+SELECT country, utc_timestamp,
+       CASE WHEN load_actual IS NOT NULL THEN load_actual
+            WHEN ps IS NOT NULL AND ns IS NOT NULL THEN CASE WHEN s - ps <= ns - s THEN pv ELSE nv END
+       END AS load_actual,
+       load_actual IS NULL AND ps IS NOT NULL AND ns IS NOT NULL AS filled
+FROM nb"""
+
+FILL_GAPS_WEEKDAY_PROFILE_SQL = f"""WITH {_LL},
+profile AS (
+  SELECT country, isodow(utc_timestamp) AS wd, hour_minute, {sql_mean_half_even('load_actual', 2)} AS avg_load
+  FROM load_long WHERE load_actual IS NOT NULL GROUP BY ALL
+)
+SELECT l.country, l.utc_timestamp, coalesce(l.load_actual, p.avg_load) AS load_actual,
+       l.load_actual IS NULL AND p.avg_load IS NOT NULL AS filled
+FROM load_long l LEFT JOIN profile p
+  ON p.country = l.country AND p.wd = isodow(l.utc_timestamp) AND p.hour_minute = l.hour_minute"""
+
+DOWNSAMPLE_LOAD_HOURLY_SQL = f"""WITH {_LL},
+bounds AS (SELECT country, date_trunc('hour', min(utc_timestamp)) AS f, date_trunc('hour', max(utc_timestamp)) AS l
+           FROM load_long GROUP BY country),
+grid AS (SELECT country, unnest(generate_series(f, l, INTERVAL 1 HOUR)) AS utc_timestamp FROM bounds),
+agg AS (SELECT country, date_trunc('hour', utc_timestamp) AS utc_timestamp, avg(load_actual) AS load_actual,
+               CAST(count(load_actual) AS INTEGER) AS n_values
+        FROM load_long GROUP BY ALL)
+SELECT g.country, g.utc_timestamp, a.load_actual, CAST(coalesce(a.n_values, 0) AS INTEGER) AS n_values,
+       CAST(g.utc_timestamp AS DATE) AS day, CAST(hour(g.utc_timestamp) AS INTEGER) AS hour,
+       CAST(hour(g.utc_timestamp) AS DOUBLE) AS hour_minute,
+       CAST(weekofyear(g.utc_timestamp) AS INTEGER) AS week_of_year, CAST(month(g.utc_timestamp) AS INTEGER) AS month,
+       CAST(year(g.utc_timestamp) AS INTEGER) AS year,
+       CAST(CASE WHEN isodow(g.utc_timestamp) >= 6 THEN 1 ELSE 0 END AS TINYINT) AS is_weekend,
+       CAST(CASE WHEN h.day IS NOT NULL THEN 1 ELSE 0 END AS TINYINT) AS is_holiday
+FROM grid g LEFT JOIN agg a ON a.country = g.country AND a.utc_timestamp = g.utc_timestamp
+LEFT JOIN holidays h ON h.country = g.country AND h.day = CAST(g.utc_timestamp AS DATE)"""
+
+ROLLING_ORIGIN_FOLDS_SQL = f"""WITH {_LL},
+stamps AS (SELECT utc_timestamp AS t, row_number() OVER (ORDER BY utc_timestamp) - 1 AS p
+           FROM (SELECT DISTINCT utc_timestamp FROM load_long)),
+m AS (SELECT count(*) AS m FROM stamps),
+folds AS (SELECT CAST(f AS INTEGER) AS fold, m - (11 - f) * 672 AS s0, m - (10 - f) * 672 - 1 AS s1
+          FROM m, range(1, 11) AS r(f))
+SELECT fold,
+       (SELECT t FROM stamps WHERE p = 0) AS train_start,
+       (SELECT t FROM stamps WHERE p = s0 - 1) AS train_end,
+       (SELECT t FROM stamps WHERE p = s0) AS test_start,
+       (SELECT t FROM stamps WHERE p = s1) AS test_end,
+       CAST(s0 AS BIGINT) AS train_rows, CAST(s1 - s0 + 1 AS BIGINT) AS test_rows
+FROM folds WHERE s0 >= 1"""
