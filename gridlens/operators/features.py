@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.operators.sequence import DEFAULT_BLOCK_ROWS, halo_apply
@@ -107,13 +107,15 @@ def ewm_horizon(alpha: float, min_weight: float = EWM_MIN_WEIGHT) -> int:
     return int(math.floor(math.log(min_weight) / math.log(1.0 - alpha)))
 
 
-def _ewm_step(current, decay: float, horizon: int):
-    def step(acc, e):
-        dist = current - e["o"]
-        wt = F.when(dist <= horizon, F.pow(F.lit(decay), dist)).otherwise(F.lit(0.0))
-        return F.struct((acc["num"] + wt * e["x"]).alias("num"), (acc["den"] + wt).alias("den"))
-
-    return step
+def ewm_block_rows(alphas) -> int:
+    """Block length that keeps the in-block weights ``(1 - a)^-k`` finite."""
+    limit = 280.0
+    rows = 4096
+    for a in alphas:
+        if a < 1.0:
+            per_row = math.log10(1.0 / (1.0 - a))
+            rows = min(rows, int(limit / per_row) - ewm_horizon(a))
+    return max(rows, 16)
 
 
 def ewm_means(
@@ -122,27 +124,35 @@ def ewm_means(
     order: str,
     value: str,
     alphas: dict[str, float],
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Exponentially weighted means ``sum w_i x(t-i) / sum w_i`` over non-null terms.
 
-    ``w_i = (1 - alpha)^i``; terms with weights below 1e-16 are left out,
-    which bounds the look-back and lets the job run as halo windows.
-    ``alphas`` maps an output column to its smoothing factor.
+    ``w_i = (1 - alpha)^i`` with ``i`` counting rows back.  Inside each
+    halo block the weights are rewritten as ``(1 - alpha)^(t - k)`` for the
+    row's local index ``k``; the common factor cancels in the ratio, so
+    numerator and denominator are plain running sums of ``x_k (1 -
+    alpha)^-k`` -- one pass, no arrays.  Blocks are short enough to keep
+    those factors finite and the halo covers every weight of at least
+    1e-16; older terms inside the block add less than that.  ``alphas``
+    maps an output column to its smoothing factor.
     """
     horizon = max(ewm_horizon(a) for a in alphas.values())
+    block = block_rows or ewm_block_rows(alphas.values())
 
     def build(d, w):
-        frame = w.rowsBetween(-horizon, 0)
-        d = d.withColumn(
-            "_ewm_buf",
-            F.collect_list(F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"), F.col(value).alias("x")))).over(frame),
-        )
+        run = w.rowsBetween(Window.unboundedPreceding, 0)
+        d = d.withColumn("_ewm_k", (F.row_number().over(w) - 1).cast("double"))
+        x = F.col(value)
         cols = {}
         for name, a in alphas.items():
-            init = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"))
-            res = F.aggregate("_ewm_buf", init, _ewm_step(F.col(order), 1.0 - a, ewm_horizon(a)))
-            cols[name] = F.when(res["den"] > 0, res["num"] / res["den"])
-        return d.withColumns(cols).drop("_ewm_buf")
-
-    return halo_apply(df, keys, order, horizon, 0, build, block_rows)
+            if a >= 1.0:
+                cols[name] = x
+                continue
+            grow = F.pow(F.lit(1.0 / (1.0 - a)), F.col("_ewm_k"))
+            num = F.sum(F.when(x.isNotNull(), x * grow)).over(run)
+            den = F.sum(F.when(x.isNotNull(), grow)).over(run)
+            cols[name] = F.when(den > 0, num / den)
+        return d.withColumns(cols).drop("_ewm_k")
+
+    return halo_apply(df, keys, order, horizon, 0, build, block)

@@ -185,3 +185,53 @@ def test_dwt_length_rule(spark):
     df = series_frame(spark, {"A": [float(i % 7) for i in range(101)]})
     lv = dwt_level(df, ["country"], "pos", "load_actual")
     assert lv.count() == (101 + 7) // 2
+
+
+def test_ewm_matches_brute_force_across_blocks(spark):
+    import random
+
+    rnd = random.Random(11)
+    vals = [None if rnd.random() < 0.15 else rnd.uniform(0, 100) for _ in range(700)]
+    vals[300:340] = [None] * 40
+    df = series_frame(spark, {"A": vals})
+    out = ewm_means(df, ["country"], "pos", "load_actual", {"e25": 0.25, "e50": 0.5})
+    for name, a in (("e25", 0.25), ("e50", 0.5)):
+        got = column(out, name)
+        for t in range(len(vals)):
+            num = den = 0.0
+            for i in range(t + 1):
+                x = vals[t - i]
+                if x is not None:
+                    num += (1 - a) ** i * x
+                    den += (1 - a) ** i
+            want = num / den if den > 0 else None
+            if want is None:
+                assert got[t] is None
+            else:
+                assert abs(got[t] - want) <= 1e-9 * max(1.0, abs(want)), (name, t)
+
+
+def test_dwt_matches_direct_formula(spark):
+    import random
+
+    from gridlens.operators.wavelet import DB4_HIGH, DB4_LOW
+
+    rnd = random.Random(5)
+    n = 37
+    x = [rnd.uniform(-5, 5) for _ in range(n)]
+    df = series_frame(spark, {"A": x})
+    got = {r["k"]: (r["approx"], r["detail"]) for r in dwt_level(df, ["country"], "pos", "load_actual").collect()}
+
+    def ext(i):
+        if i < 0:
+            return x[-1 - i]
+        if i >= n:
+            return x[2 * n - 1 - i]
+        return x[i]
+
+    K = (n + 7) // 2
+    assert sorted(got) == list(range(K))
+    for k in range(K):
+        a = sum(DB4_LOW[j] * ext(2 * k + 1 - j) for j in range(8))
+        d = sum(DB4_HIGH[j] * ext(2 * k + 1 - j) for j in range(8))
+        assert abs(got[k][0] - a) < 1e-9 and abs(got[k][1] - d) < 1e-9
