@@ -29,11 +29,14 @@ def fit_ridge(
     group: Sequence[str],
     features: Sequence[str],
     label: str,
-    l2: float = 1e-6,
+    l2: float | str = 1e-6,
     min_rows: int | None = None,
 ) -> DataFrame:
     """Least squares with an intercept and a small ridge penalty, per group.
 
+    ``l2`` is a constant, or the name of a column holding each group's
+    penalty (constant within a group).
+
     Rows with any NULL feature or label are ignored.  Returns ``group``,
     ``coef`` (intercept first, then ``features`` in order) and ``n_fit``.
     Groups with fewer than ``min_rows`` rows (default: parameters + 1) get
@@ -50,6 +53,8 @@ def fit_ridge(
     x = [F.lit(1.0)] + [F.col(f).cast("double") for f in feats]
     y = F.col(label).cast("double")
     aggs = [F.count(F.lit(1)).alias("n_fit")]
+    if isinstance(l2, str):
+        aggs.append(F.first(F.col(l2).cast("double")).alias("_l2"))
     for i in range(p):
         for j in range(i, p):
             aggs.append(F.sum(x[i] * x[j]).alias(f"_a{i}_{j}"))
@@ -58,6 +63,7 @@ def fit_ridge(
     sums = sums.where(F.col("n_fit") >= (min_rows if min_rows is not None else p + 1))
     packed = sums.select(
         *group, "n_fit",
+        (F.col("_l2") if isinstance(l2, str) else F.lit(float(l2))).alias("_l2"),
         F.array(*[F.col(f"_a{i}_{j}") for i in range(p) for j in range(i, p)]).alias("_xtx"),
         F.array(*[F.col(f"_b{i}") for i in range(p)]).alias("_xty"),
     )
@@ -69,13 +75,13 @@ def fit_ridge(
     def solve(frame: pd.DataFrame) -> pd.DataFrame:
         coefs = []
         iu = np.triu_indices(p)
-        for xtx_flat, xty in zip(frame["_xtx"], frame["_xty"]):
+        for xtx_flat, xty, lam in zip(frame["_xtx"], frame["_xty"], frame["_l2"]):
             a = np.zeros((p, p))
             a[iu] = np.asarray(xtx_flat, dtype=float)
             a = a + np.triu(a, 1).T
             diag = np.diag(a).copy()
             diag[~np.isfinite(diag) | (diag <= 0)] = 1.0
-            pen = np.diag(l2 * diag)
+            pen = np.diag(float(lam) * diag)
             pen[0, 0] = 0.0
             try:
                 c = np.linalg.solve(a + pen, np.asarray(xty, dtype=float))

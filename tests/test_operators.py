@@ -235,3 +235,44 @@ def test_dwt_matches_direct_formula(spark):
         a = sum(DB4_LOW[j] * ext(2 * k + 1 - j) for j in range(8))
         d = sum(DB4_HIGH[j] * ext(2 * k + 1 - j) for j in range(8))
         assert abs(got[k][0] - a) < 1e-9 and abs(got[k][1] - d) < 1e-9
+
+
+def test_ridge_per_group_penalty_matches_numpy(spark):
+    import numpy as np
+
+    from gridlens.operators.models import fit_ridge
+
+    rnd = np.random.default_rng(5)
+    rows = []
+    for g, lam in (("a", 1e-6), ("b", 0.5)):
+        for _ in range(60):
+            x1, x2 = rnd.normal(size=2)
+            y = 3.0 + 2.0 * x1 - 1.0 * x2 + rnd.normal(scale=0.1)
+            rows.append((g, lam, float(x1), float(x2), float(y)))
+    rows.append(("a", 1e-6, None, 1.0, 2.0))  # a NULL feature is left out of the fit
+    df = spark.createDataFrame(rows, "g string, lam double, x1 double, x2 double, y double")
+    got = {r["g"]: r["coef"] for r in fit_ridge(df, ["g"], ["x1", "x2"], "y", l2="lam").collect()}
+    for g, lam in (("a", 1e-6), ("b", 0.5)):
+        sub = [r for r in rows if r[0] == g and r[2] is not None]
+        x = np.array([[1.0, r[2], r[3]] for r in sub])
+        y = np.array([r[4] for r in sub])
+        a = x.T @ x
+        pen = np.diag(lam * np.diag(a))
+        pen[0, 0] = 0.0
+        want = np.linalg.solve(a + pen, x.T @ y)
+        assert approx_list(got[g], want.tolist(), 1e-8)
+
+
+def test_backtest_uses_only_earlier_rows(spark):
+    from gridlens.operators.forecast import backtest
+
+    # y = 2 * x + 1 before position 40, then a different line; a fold testing
+    # 40..44 with history 20 must reproduce the first line exactly.
+    rows = [("A", i, float(i), float(2 * i + 1) if i < 40 else float(-i), 0.0, 20, 1e-9) for i in range(50)]
+    feats = spark.createDataFrame(rows, "country string, pos long, x double, load_actual double, f_week1 double, "
+                                        "h int, lam double")
+    folds = spark.createDataFrame([("A", 1, 40, 44, 20, 1e-9)],
+                                  "country string, fold int, test_start long, test_end long, h int, lam double")
+    out = backtest(feats.drop("h", "lam"), ["x"], folds, ["country"], "pos", "load_actual", "h", "lam")
+    got = column(out, "forecast")
+    assert approx_list(got, [2.0 * i + 1 for i in range(40, 45)], 1e-6)
