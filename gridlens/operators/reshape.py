@@ -79,16 +79,11 @@ def first_valid_time(df: DataFrame, keys: Sequence[str], ts: str, value: str) ->
 def trim_to_common_start(df: DataFrame, keys: Sequence[str], ts: str, value: str) -> DataFrame:
     """Drop rows before the latest of the per-series first valid times.
 
-    The common start is a one-row aggregate; it is attached with a
-    broadcast cross join of that single row, which is bounded by
-    construction.
+    The common start is a scalar subquery over the per-series first
+    valid times, so the filter runs in the scan stage with no join.
     """
-    start = first_valid_time(df, keys, ts, value).agg(F.max("first_valid_ts").alias("_common_start"))
-    return (
-        df.crossJoin(F.broadcast(start))
-        .where(F.col(ts) >= F.col("_common_start"))
-        .drop("_common_start")
-    )
+    start = first_valid_time(df, keys, ts, value).select(F.max("first_valid_ts")).scalar()
+    return df.where(F.col(ts) >= start)
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -45,12 +45,11 @@ def series_rows(spark: SparkSession, data_dir: str, country: str = SERIES) -> Da
 def trial_table(rows: DataFrame, sizes=GAP_SIZES, n_anchors: int = N_ANCHORS) -> DataFrame:
     """Gap sizes x anchors: ``p = 1 + floor(j (N - 100) / n_anchors)``, ``j = 0..n_anchors-1``."""
     spark = rows.sparkSession
-    total = rows.agg(F.count(F.lit(1)).alias("_N"))
-    anchors = spark.range(n_anchors).crossJoin(F.broadcast(total)).select(
-        (F.lit(1) + F.floor(F.col("id") * (F.col("_N") - 100) / n_anchors)).cast("long").alias("anchor")
+    total = rows.select(F.count(F.lit(1))).scalar()
+    return spark.range(n_anchors).select(
+        F.explode(F.array(*[F.lit(int(s)) for s in sizes])).alias("n"),
+        (F.lit(1) + F.floor(F.col("id") * (total - 100) / n_anchors)).cast("long").alias("anchor"),
     )
-    size_df = spark.createDataFrame([(int(s),) for s in sizes], "n int")
-    return F.broadcast(size_df).crossJoin(anchors)
 
 
 def hidden_rows(rows: DataFrame, trials: DataFrame) -> DataFrame:
@@ -229,8 +228,8 @@ def mask_gaps(rows: DataFrame, n_gaps: int = 48, warmup: int = 2879, seed: int =
     series (``load_actual`` NULL on hidden rows, ``truth`` alongside).
     """
     spark = rows.sparkSession
-    total = rows.agg(F.count(F.lit(1)).alias("_N"))
-    g = spark.range(1, n_gaps + 1).select(F.col("id").cast("int").alias("gap_no")).crossJoin(F.broadcast(total))
+    total = rows.select(F.count(F.lit(1))).scalar()
+    g = spark.range(1, n_gaps + 1).select(F.col("id").cast("int").alias("gap_no"), total.alias("_N"))
     g = g.withColumns({"size": (2 * F.col("gap_no")).cast("int"), "_w": F.least(F.lit(warmup), F.col("_N") - 97)})
     span = F.col("_N") - F.col("size") - F.col("_w") + 1
     g = g.withColumn("start", (F.col("_w") + F.pmod(F.xxhash64(F.lit(seed), F.col("gap_no")), span)).cast("long"))

@@ -166,15 +166,11 @@ def ewm_smoothed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_holdout(df: DataFrame, days: int = 7, day: str = "day") -> DataFrame:
     """``split`` = 'train' before (latest day - ``days``), else 'test'.
 
-    The latest day is a one-row aggregate attached by a broadcast cross
-    join of that single row.
+    The latest day is a scalar subquery: a global max computed with a
+    map-side partial aggregate, then compared row by row.
     """
-    latest = df.agg(F.max(day).alias("_latest"))
-    return (
-        df.crossJoin(F.broadcast(latest))
-        .withColumn("split", F.when(F.col(day) < F.date_sub("_latest", days), "train").otherwise("test"))
-        .drop("_latest")
-    )
+    latest = df.select(F.max(day)).scalar()
+    return df.withColumn("split", F.when(F.col(day) < F.date_sub(latest, days), "train").otherwise("test"))
 
 
 def trailing_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,10 +186,10 @@ def time_folds(stamps: DataFrame, ts: str, n_folds: int = 10, test_rows: int = W
     before position 1 are left out.
     """
     pos = positions(stamps.select(ts).distinct(), [], epoch_seconds(ts), 4096 * QUARTER_HOUR_SECONDS)
-    m = pos.agg(F.count(F.lit(1)).alias("_m"))
+    m = pos.select(F.count(F.lit(1))).scalar()
     folds = (
         stamps.sparkSession.range(1, n_folds + 1).select(F.col("id").cast("int").alias("fold"))
-        .crossJoin(F.broadcast(m))
+        .withColumn("_m", m)
         .withColumns({
             "_ts0": F.col("_m") - (n_folds + 1 - F.col("fold")) * test_rows,
             "_ts1": F.col("_m") - (n_folds - F.col("fold")) * test_rows - 1,
