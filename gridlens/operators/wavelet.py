@@ -35,15 +35,20 @@ DB4_HIGH = [((-1) ** (j + 1)) * DB4_LOW[7 - j] for j in range(8)]
 TAPS = len(DB4_LOW)
 
 
-def dwt_level(df: DataFrame, keys: Sequence[str], idx: str, value: str) -> DataFrame:
+def dwt_level(df: DataFrame, keys: Sequence[str], idx: str, value: str, length: str | None = None) -> DataFrame:
     """One DWT level of every series.
 
-    ``df`` holds ``keys, idx (0..n-1 dense), value``.  Returns ``keys, k,
-    approx, detail`` with ``k`` in ``0..K-1``.
+    ``df`` holds ``keys, idx (0..n-1 dense), value`` and, when ``length`` is
+    given, each series' ``n`` in that column (otherwise it is counted).
+    Returns ``keys, k, approx, detail, n`` with ``k`` in ``0..K-1`` and ``n``
+    the output length ``K``, so the next level needs no count.
     """
     keys = list(keys)
-    n = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    d = df.join(n, keys)
+    if length is None:
+        n = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        d = df.join(n, keys)
+    else:
+        d = df.withColumnRenamed(length, "_n")
     i = F.col(idx)
     # Each value appears at its own position and at up to two reflected positions.
     ext = F.array_compact(F.array(
@@ -64,6 +69,7 @@ def dwt_level(df: DataFrame, keys: Sequence[str], idx: str, value: str) -> DataF
     return d.groupBy(*keys, F.col("_k").alias("k")).agg(
         F.when(F.count(value) == TAPS, F.sum(hj * F.col(value))).alias("approx"),
         F.when(F.count(value) == TAPS, F.sum(gj * F.col(value))).alias("detail"),
+        F.floor((F.max("_n") + TAPS - 1) / 2).alias("n"),
     )
 
 
@@ -78,8 +84,9 @@ def wavedec(df: DataFrame, keys: Sequence[str], idx: str, value: str, levels: in
     keys = list(keys)
     cur = df.select(*keys, F.col(idx).alias("_i"), F.col(value).alias("_v"))
     parts = []
+    length = None
     for level in range(1, levels + 1):
-        lv = dwt_level(cur, keys, "_i", "_v")
+        lv = dwt_level(cur, keys, "_i", "_v", length)
         if checkpoint_every and level % checkpoint_every == 0 and level < levels:
             lv = lv.checkpoint()
         parts.append(lv.select(*keys, F.lit(level).alias("level"), F.lit("detail").alias("band"),
@@ -87,7 +94,8 @@ def wavedec(df: DataFrame, keys: Sequence[str], idx: str, value: str, levels: in
         if level == levels:
             parts.append(lv.select(*keys, F.lit(level).alias("level"), F.lit("approx").alias("band"),
                                    F.col("k").alias("idx"), F.col("approx").alias("coeff")))
-        cur = lv.select(*keys, F.col("k").alias("_i"), F.col("approx").alias("_v"))
+        cur = lv.select(*keys, F.col("k").alias("_i"), F.col("approx").alias("_v"), F.col("n").alias("_len"))
+        length = "_len"
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
