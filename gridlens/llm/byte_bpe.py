@@ -18,13 +18,11 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +36,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RECURRING = r" ?[^ ]*(?: (?!\S)[^ ]*)*"
 
 #: Encoded strings that a worker remembers before it keeps only those in recent use.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 #: Characters of text whose new strings are encoded in one call of the model.
-TOGETHER = 1_000_000
+TOGETHER = 250_000
 
 #: Byte b of a token stands in the model as the character U+0100 + b.
 CHAR_OF_BYTE = [chr(0x100 + b) for b in range(256)]
@@ -53,6 +51,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def in_rank_order(ranks: dict[bytes, int]) -> list[bytes]:
+    """Tokens by rank; the rank of a token is its place in the list."""
+    tokens = sorted(ranks, key=ranks.__getitem__)
+    if [ranks[token] for token in tokens] != list(range(len(tokens))):
+        raise ValueError("the ranks of a vocabulary must be 0, 1, 2 and so on")
+    return tokens
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, which defaults to the setting TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -94,21 +100,16 @@ def as_characters(token: bytes) -> str:
     return "".join(map(CHAR_OF_BYTE.__getitem__, token))
 
 
-class ByteBpe:
-    """Encoder and decoder for one vocabulary with ranks 0 to n - 1, for use inside a task."""
+class Encoder:
+    """Turns texts into packed token ids inside a task; ranks must be 0 to n - 1."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        tokens = sorted(ranks, key=ranks.__getitem__)
-        if [ranks[token] for token in tokens] != list(range(len(tokens))):
-            raise ValueError("the ranks of a vocabulary must be 0, 1, 2 and so on")
+        tokens = in_rank_order(ranks)
         self.cut = re.compile(RECURRING).findall
         self.split = regex.compile(pattern).findall
         self.whole = {token: struct.pack("<I", i) for i, token in enumerate(tokens)}
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(tokens))
         self.known: dict[str, bytes] = {}
-        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.token_length = np.array([len(token) for token in tokens], np.int64)
-        self.token_start = np.cumsum(self.token_length) - self.token_length
 
     def encode(self, text: str) -> bytes:
         """Packed token ids of one text."""
@@ -142,6 +143,16 @@ class ByteBpe:
         for string, own in pieces.items():
             self.known[string] = b"".join([self.whole.get(piece) or ids[piece] for piece in own])
 
+
+class Decoder:
+    """Turns packed token ids back into bytes by the inverse mapping."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = in_rank_order(ranks)
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_length = np.array([len(token) for token in tokens], np.int64)
+        self.token_start = np.cumsum(self.token_length) - self.token_length
+
     def decode(self, packed: bytes) -> bytes:
         """Bytes whose packed token ids are ``packed``."""
         ids = np.frombuffer(packed, "<u4")
@@ -151,14 +162,9 @@ class ByteBpe:
         return self.token_bytes[shift + np.arange(len(shift))].tobytes()
 
 
-@lru_cache(maxsize=1)
-def codec_for(shared: Broadcast) -> ByteBpe:
-    """The codec of a broadcast vocabulary; a worker keeps it from task to task."""
-    return ByteBpe(shared.value)
-
-
-def _binary_function(spark: SparkSession, ranks: dict[bytes, int], convert: Callable) -> Callable[[Column], Column]:
-    """Column function to binary that runs ``convert(codec, array)`` on Arrow arrays.
+def _binary_function(spark: SparkSession, ranks: dict[bytes, int], codec: type, convert: Callable
+                     ) -> Callable[[Column], Column]:
+    """Column function to binary that runs ``convert(codec(ranks), array)`` on Arrow arrays.
 
     The ranks, a few MB, are broadcast.  The function is marked as
     non-deterministic so that Spark runs it once, however often its result is used.
@@ -166,18 +172,20 @@ def _binary_function(spark: SparkSession, ranks: dict[bytes, int], convert: Call
     shared = spark.sparkContext.broadcast(ranks)
 
     def convert_all(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = codec_for(shared)
+        ready = codec(shared.value)
         for array in arrays:
-            yield pa.array(convert(codec, array), pa.binary())
+            yield pa.array(convert(ready, array), pa.binary())
 
     return F.arrow_udf(convert_all, "binary").asNondeterministic()
 
 
 def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     """Column function from whole texts to packed token ids; a null text gives no tokens."""
-    return _binary_function(spark, ranks, lambda codec, column: list(codec.encode_all(texts(column))))
+    return _binary_function(spark, ranks, Encoder, lambda codec, column: list(codec.encode_all(texts(column))))
 
 
 def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     """Column function from packed token ids to the bytes they stand for; null gives none."""
-    return _binary_function(spark, ranks, lambda codec, column: [codec.decode(p.as_py() or b"") for p in column])
+    return _binary_function(
+        spark, ranks, Decoder, lambda codec, column: [codec.decode(packed.as_py() or b"") for packed in column]
+    )

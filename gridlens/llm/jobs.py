@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import byte_bpe, decontaminate, line_templates, rule_cascade, simhash
+from gridlens.llm import (
+    byte_bpe,
+    decontaminate,
+    html_text,
+    line_templates,
+    lm_scores,
+    ngram_quality,
+    rule_cascade,
+    secrets,
+    simhash,
+    url_filter,
+)
 from gridlens.llm.tables import read_table
 
 
@@ -55,3 +66,51 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+#: Hosts and paths to allow or block.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict for the address of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = url_filter.judge_urls(pages.select("page_id", "url"), rules, url_filter.alias_links(pages))
+    url = F.col("url")
+    return judged.select("page_id", url_filter.host_of(url).alias("host"), url_filter.path_of(url).alias("path"),
+                         "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    found = html_text.extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = secrets.scan_secrets(read_table(spark, data_dir, "documents"))
+    spans = lambda of: F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"] != "literal")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(spans(base), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether its language keeps it."""
+    return ngram_quality.judge_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    )
+
+
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by word counts and by the recurrent language model."""
+    return lm_scores.score_documents(read_table(spark, data_dir, "documents"))
