@@ -13,8 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CLASSES = 32
-CLASS_WORDS = 32
+CLASSES = 16
+CLASS_WORDS = 16
 WORDS = CLASSES * CLASS_WORDS
 STATE = 16
 

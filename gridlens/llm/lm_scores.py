@@ -28,6 +28,9 @@ from gridlens.llm.words import folded_words, texts
 
 ROUNDS = 3
 
+#: Frequent words whose counts every task holds; the counts of all others are joined.
+HELD_COUNTS = 200_000
+
 #: Stands after the last word of each text; no word holds white space.
 END = b"\n"
 
@@ -36,7 +39,10 @@ RARE = gru.WORDS - 1
 
 
 class Vocabulary(NamedTuple):
-    """Counts of the training words: totals, and those of the model's own words in order."""
+    """Counts of the training words: totals, and those of the most frequent words in order.
+
+    The first ``RARE`` words are the model's own.
+    """
 
     words: list[bytes]
     counts: list[int]
@@ -45,11 +51,11 @@ class Vocabulary(NamedTuple):
 
     @property
     def rare_total(self) -> int:
-        return self.total - sum(self.counts)
+        return self.total - sum(self.counts[:RARE])
 
     @property
     def rare_distinct(self) -> int:
-        return self.distinct - sum(count > 0 for count in self.counts)
+        return self.distinct - sum(count > 0 for count in self.counts[:RARE])
 
 
 def is_held_out(id_col: Column) -> Column:
@@ -75,7 +81,7 @@ def vocabulary_of(counts: DataFrame) -> Vocabulary:
     total, distinct, ends = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0))
     ).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(gru.WORDS - 2).collect()
+    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(HELD_COUNTS).collect()
     words = [END, *(bytes(row.word) for row in top)]
     return Vocabulary(words, [ends, *(row.n for row in top)], total, distinct)
 
@@ -85,35 +91,38 @@ class Reader:
 
     def __init__(self, vocabulary: Vocabulary):
         self.number = {word: i for i, word in enumerate(vocabulary.words)}
+        self.unheld = len(self.number)
 
     def read(self, text: str) -> tuple[np.ndarray, list[bytes]]:
-        """The model's words of a text with its end, and its rare words."""
+        """Ranks of a text's words and its end, and the words without a rank, all of one number."""
         words = [*folded_words(text), END]
-        numbers = np.array([self.number.get(word, RARE) for word in words], np.int64)
-        return numbers, [words[i] for i in np.flatnonzero(numbers == RARE)]
+        ranks = np.array([self.number.get(word, self.unheld) for word in words], np.int64)
+        return ranks, [words[i] for i in np.flatnonzero(ranks == self.unheld)]
 
 
 def train(docs: DataFrame, text_col: str, vocabulary: Vocabulary) -> gru.Parameters:
     """Parameters after all rounds; each round learns from another part of ``docs``."""
     start = np.zeros(gru.WORDS)
-    start[: len(vocabulary.counts)] = vocabulary.counts
+    own = vocabulary.counts[:RARE]
+    start[: len(own)] = own
     start[RARE] = vocabulary.rare_total
     parameters = gru.first_parameters(start)
     for part in range(ROUNDS):
-        own = docs.where(F.pmod(F.xxhash64(text_col), F.lit(ROUNDS)) == part)
-        parameters = average(own.select(text_col), vocabulary, parameters)
+        texts_of_part = docs.where(F.pmod(F.xxhash64(text_col), F.lit(ROUNDS)) == part).select(text_col)
+        parameters = average(texts_of_part, vocabulary, parameters)
     return parameters
 
 
 def average(docs: DataFrame, vocabulary: Vocabulary, parameters: gru.Parameters) -> gru.Parameters:
     """Parameters learnt by each task from its part of ``docs``, averaged by words."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, parameters))
+    own = vocabulary._replace(words=vocabulary.words[:RARE], counts=vocabulary.counts[:RARE])
+    shared = docs.sparkSession.sparkContext.broadcast((own, parameters))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, parameters = shared.value
         reader, learner, words = Reader(vocabulary), gru.Learner(parameters), 0
         for batch in batches:
-            read = [reader.read(text)[0] for text in texts(batch.column(0))]
+            read = [np.minimum(reader.read(text)[0], RARE) for text in texts(batch.column(0))]
             words += sum(map(len, read))
             for group in gru.groups(read):
                 gru.run(learner.p, [read[i] for i in group], learner)
@@ -133,39 +142,39 @@ def average(docs: DataFrame, vocabulary: Vocabulary, parameters: gru.Parameters)
 
 
 def read_documents(docs: DataFrame, vocabulary: Vocabulary, parameters: gru.Parameters) -> DataFrame:
-    """Scores of the model's own words per document, and the hashes of its rare words.
+    """Scores per document but for the words whose counts no task holds, and the hashes of those words.
 
-    ``docs`` has ``doc, text``.  Returns ``doc, n_tokens, n_known, base, score,
-    rare``; the two sums lack the rare words' shares.
+    ``docs`` has ``doc, text``.  ``n_rare`` words are none of the model's own,
+    ``logs`` sums log10(count + 0.5) over the words whose counts are held, and
+    ``rare_logs`` the part of it that belongs to rare words.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, parameters))
+    names = ["doc", "n_tokens", "n_known", "n_rare", "logs", "rare_logs", "score", "unheld"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, parameters = shared.value
         reader = Reader(vocabulary)
-        counts = np.zeros(gru.WORDS)
-        counts[: len(vocabulary.counts)] = vocabulary.counts
-        base = np.log10((counts + 0.5) / (vocabulary.total + 0.5 * (vocabulary.distinct + 1)))
-        base[RARE] = 0.0
+        counts = np.array([*vocabulary.counts, 0])
+        log_counts = np.log10(counts + 0.5)
+        log_counts[-1] = 0.0
         for batch in batches:
-            read, rare = [], []
+            read, sums, unheld = [], [], []
             for text in texts(batch.column(1)):
-                numbers, words = reader.read(text)
-                read.append(numbers)
-                hashes = np.array([xxhash.xxh64_intdigest(word, 42) for word in words], np.uint64)
-                rare.append(hashes.view(np.int64))
+                ranks, words = reader.read(text)
+                logs, rare = log_counts[ranks], ranks >= RARE
+                read.append(np.minimum(ranks, RARE))
+                sums.append((len(ranks), (counts[ranks] > 0).sum(), rare.sum(), logs.sum(), logs[rare].sum()))
+                unheld.append(np.array([xxhash.xxh64_intdigest(word, 42) for word in words], np.uint64).view(np.int64))
             scores = np.zeros(len(read))
             for group in gru.groups(read):
                 scores[group] = gru.run(parameters, [read[i] for i in group])
+            *whole, logs, rare_logs = np.array(sums, np.float64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(numbers) for numbers in read], pa.int64()),
-                 pa.array([int((counts[numbers[numbers != RARE]] > 0).sum()) for numbers in read], pa.int64()),
-                 pa.array([float(base[numbers].sum()) for numbers in read], pa.float64()),
-                 pa.array(scores / log(10)), pa.array(rare, pa.list_(pa.int64()))],
-                names=["doc", "n_tokens", "n_known", "base", "score", "rare"])
+                [batch.column(0), *(pa.array(column.astype(np.int64)) for column in whole), pa.array(logs),
+                 pa.array(rare_logs), pa.array(scores / log(10)), pa.array(unheld, pa.list_(pa.int64()))], names=names)
 
     return docs.mapInArrow(score, f"doc {docs.schema['doc'].dataType.simpleString()}, n_tokens long, n_known long, "
-                                  "base double, score double, rare array<bigint>")
+                                  "n_rare long, logs double, rare_logs double, score double, unheld array<bigint>")
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,22 +193,19 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parameters = train(training, "text", vocabulary)
 
     read = saved(read_documents(docs, vocabulary, parameters).withColumn("row", F.monotonically_increasing_id()))
-    rare = read.select("row", F.explode("rare").alias("hash")).groupBy("row", "hash").agg(F.count("*").alias("times"))
+    unheld = read.select("row", F.explode("unheld").alias("hash"))
     known = counts.select(F.xxhash64("word").alias("hash"), "n")
-    count = F.coalesce("n", F.lit(0))
-    shares = rare.join(known, "hash", "left").groupBy("row").agg(
-        F.sum("times").alias("n_rare"),
-        F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("n_rare_known"),
-        F.sum(F.col("times") * F.log10(count + 0.5)).alias("logs"),
+    joined = unheld.join(known, "hash", "left").groupBy("row").agg(
+        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs")
     )
     base = log10(vocabulary.total + 0.5 * (vocabulary.distinct + 1))
     among_rare = log10(vocabulary.rare_total + 0.5 * (vocabulary.rare_distinct + 1))
-    return read.drop("rare").join(shares, "row", "left").fillna(0, ["n_rare", "n_rare_known", "logs"]).select(
+    return read.drop("unheld").join(joined, "row", "left").fillna(0, ["more_known", "more_logs"]).select(
         F.col("doc").alias(id_col),
         is_held_out(F.col("doc")).alias("held_out"),
         "n_tokens",
-        (F.col("n_known") + F.col("n_rare_known")).alias("n_known"),
+        (F.col("n_known") + F.col("more_known")).alias("n_known"),
         F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("logs") - F.col("n_rare") * base).alias("base_score"),
-        (F.col("score") + F.col("logs") - F.col("n_rare") * among_rare).alias("score"),
+        (F.col("logs") + F.col("more_logs") - F.col("n_tokens") * base).alias("base_score"),
+        (F.col("score") + F.col("rare_logs") + F.col("more_logs") - F.col("n_rare") * among_rare).alias("score"),
     )
