@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlens.storage import path_exists, shared_root
+from gridlens.storage import fingerprint, path_exists, shared_root
 
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -23,8 +23,9 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
-def run_log_path(spark: SparkSession, name: str = "forecast_runs") -> str:
-    return f"{shared_root(spark)}/gridlens/runs/{name}"
+def run_log_path(spark: SparkSession, data_dir: str, name: str = "forecast_runs") -> str:
+    """Folder of the run log for one data folder; runs on other data never compete with it."""
+    return f"{shared_root(spark)}/gridlens/runs/{name}-{fingerprint(data_dir.rstrip('/'))}"
 
 
 def log_runs(metrics: DataFrame, experiment: str, params: dict, path: str) -> str:

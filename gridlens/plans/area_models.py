@@ -68,13 +68,13 @@ def forecast_area_load(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = backtest(feats, names, folds, AREA, "slot", "load_actual", HISTORY, L2)
     out = pred.select(
         "area_id", "utc_timestamp", (F.col("slot") - F.col("test_start") + 1).cast("int").alias("horizon_step"),
-        F.col("load_actual").alias("actual"), "forecast", F.col("f_week1").alias("_naive"),
+        F.col("load_actual").alias("actual"), "forecast", F.col("naive").alias("_naive"),
     ).persist()
     metrics = out.groupBy(F.col("area_id").cast("string").alias("series")).agg(
         F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
         F.avg(F.abs(F.col("_naive") - F.col("actual"))).alias("naive_mae"),
     )
-    log_runs(metrics, "forecast_area_load", {"history_rows": HISTORY, "l2": L2}, run_log_path(spark))
+    log_runs(metrics, "forecast_area_load", {"history_rows": HISTORY, "l2": L2}, run_log_path(spark, data_dir))
     return out.drop("_naive")
 
 
@@ -89,7 +89,7 @@ def backtest_area_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = backtest(feats, names, folds, AREA, "slot", "load_actual", HISTORY, L2)
     scored = pred.where(F.col("raw_load").isNotNull())
     err = F.abs(F.col("forecast") - F.col("raw_load"))
-    naive = F.abs(F.col("f_week1") - F.col("raw_load"))
+    naive = F.abs(F.col("naive") - F.col("raw_load"))
     bounds = pred.groupBy("area_id", "fold").agg(
         F.min("utc_timestamp").alias("test_start"), F.max("utc_timestamp").alias("test_end")
     )
@@ -103,6 +103,6 @@ def backtest_area_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     log_runs(
         out.select(F.concat_ws("/", F.col("area_id").cast("string"), F.col("fold").cast("string")).alias("series"),
                    "mae", "naive_mae"),
-        "backtest_area_forecasts", {"history_rows": HISTORY, "l2": L2, "folds": N_FOLDS}, run_log_path(spark),
+        "backtest_area_forecasts", {"history_rows": HISTORY, "l2": L2, "folds": N_FOLDS}, run_log_path(spark, data_dir),
     )
     return out

@@ -73,6 +73,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def mark_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file on the cluster file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
+
+
 def materialize(df, path: str, partition_by: list[str] | None = None, reuse: bool = True,
                 spark: SparkSession | None = None, on_write=None) -> DataFrame:
     """Write a stage table once and read it back.
@@ -83,11 +89,12 @@ def materialize(df, path: str, partition_by: list[str] | None = None, reuse: boo
     costly plan is not run again.  Reading back also cuts the lineage, so
     later stages restart from the table and not from the raw feeds when an
     executor is lost.  ``on_write(stored)`` runs checks on a freshly
-    written table.
+    written table; a table that fails them is written anew next time.
     """
     if spark is None:
         spark = df.sparkSession
-    if not (reuse and is_complete(spark, path)):
+    checked = os.path.join(path, "_CHECKED")
+    if not (reuse and is_complete(spark, path) and (on_write is None or path_exists(spark, checked))):
         frame = df() if callable(df) else df
         writer = frame.write.mode("overwrite")
         if partition_by:
@@ -95,4 +102,5 @@ def materialize(df, path: str, partition_by: list[str] | None = None, reuse: boo
         writer.parquet(path)
         if on_write is not None:
             on_write(spark.read.parquet(path))
+            mark_file(spark, checked)
     return spark.read.parquet(path)
