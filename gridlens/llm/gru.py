@@ -5,11 +5,15 @@ is factored into the class and the word within it.  Texts run side by side,
 the longest first, and each carries its state from window to window, so a
 text of any length is scored and learnt whole.  Gradients reach back to the
 start of the window.
+
+Arrays hold one column per word, those of a window place by place, so that
+only the recurrence itself runs one place after another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,6 +26,9 @@ STATE = 16
 WINDOW = 32
 TOGETHER = 256
 
+#: Words of each text that are scored at once; without updates the length changes no result.
+SCORED_WINDOW = 256
+
 LEARNING_RATE = 0.02
 
 Parameters = dict[str, np.ndarray]
@@ -30,73 +37,137 @@ Parameters = dict[str, np.ndarray]
 def first_parameters(counts: np.ndarray, seed: int = 7) -> Parameters:
     """Parameters that start as the unigram model of ``counts``, which holds a count per word."""
     draw = np.random.default_rng(seed)
-    share = (counts + 0.5).reshape(CLASSES, CLASS_WORDS)
+    share = (counts + 0.5).reshape(CLASSES, CLASS_WORDS, 1)
     return {
-        "input": draw.normal(0, 0.1, (WORDS, 3 * STATE)).astype(np.float32),
-        "recur": draw.normal(0, STATE**-0.5, (STATE, 3 * STATE)).astype(np.float32),
-        "class_weight": np.zeros((STATE, CLASSES), np.float32),
+        "input": draw.normal(0, 0.1, (3 * STATE, WORDS)).astype(np.float32),
+        "recur": draw.normal(0, STATE**-0.5, (3 * STATE, STATE)).astype(np.float32),
+        "class_weight": np.zeros((CLASSES, STATE), np.float32),
         "class_bias": np.log(share.sum(axis=1)).astype(np.float32),
-        "word_weight": np.zeros((CLASSES, STATE, CLASS_WORDS), np.float32),
+        "word_weight": np.zeros((CLASSES, CLASS_WORDS, STATE), np.float32),
         "word_bias": np.log(share).astype(np.float32),
     }
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
+class Window(NamedTuple):
+    """The next words of the texts that still run, which are the longest ones.
 
-def step(p: Parameters, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """State after reading ``word``, and what the way back needs."""
-    given, kept = p["input"][word], state @ p["recur"]
-    gates = sigmoid(given[:, : 2 * STATE] + kept[:, : 2 * STATE])
-    hold, reset = gates[:, :STATE], gates[:, STATE:]
-    recalled = kept[:, 2 * STATE :]
-    new = np.tanh(given[:, 2 * STATE :] + reset * recalled)
-    return new + hold * (state - new), (word, state, hold, reset, recalled, new)
+    ``read`` and ``target`` hold each word's predecessor and the word itself;
+    place ``i`` has the columns ``edges[i]`` to ``edges[i + 1]``.
+    """
 
+    read: np.ndarray
+    target: np.ndarray
+    edges: list[int]
 
-def step_back(p: Parameters, gradient: np.ndarray, saved: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Gradients of the state before, of the input row and of the recurrent product."""
-    _, state, hold, reset, recalled, new = saved
-    of_new = gradient * (1 - hold) * (1 - new * new)
-    of_hold = gradient * (state - new) * hold * (1 - hold)
-    of_reset = of_new * recalled * reset * (1 - reset)
-    of_input = np.concatenate((of_hold, of_reset, of_new), axis=1)
-    of_kept = np.concatenate((of_hold, of_reset, of_new * reset), axis=1)
-    return gradient * hold + of_kept @ p["recur"].T, of_input, of_kept
 
-
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def windows(texts: list[np.ndarray], length: int) -> Iterator[Window]:
+    """All words of ``texts``, which come longest first, ``length`` places at a time."""
+    sizes = np.array([len(text) for text in texts])
+    last = np.zeros(len(texts), np.int64)  # word 0 ends a text, and so comes before the first word
+    for start in range(0, int(sizes.max(initial=0)), length):
+        running = int((sizes > start).sum())
+        words = np.zeros((min(length, int(sizes[0]) - start) + 1, running), np.int64)
+        words[0] = last[:running]
+        for i in range(running):
+            part = texts[i][start : start + length]
+            words[1 : len(part) + 1, i] = part
+        last = words[-1]
+        filled = np.arange(len(words) - 1)[:, None] < sizes[:running] - start
+        yield Window(words[:-1][filled], words[1:][filled], [0, *np.cumsum(filled.sum(axis=1)).tolist()])
+
+
+class States(NamedTuple):
+    """What the recurrence computed for each column of a window."""
+
+    before: np.ndarray
+    gates: np.ndarray
+    recalled: np.ndarray
+    new: np.ndarray
+    after: np.ndarray
+
+
+def forward(p: Parameters, window: Window, state: np.ndarray) -> States:
+    """Run the recurrence over a window from the texts' ``state``."""
+    given = p["input"].take(window.read, axis=1)
+    columns = given.shape[1]
+    out = States(*(np.empty((rows * STATE, columns), given.dtype) for rows in (1, 2, 1, 1, 1)))
+    for a, b in zip(window.edges, window.edges[1:]):
+        state = state[:, : b - a]
+        kept = p["recur"] @ state
+        gates = given[: 2 * STATE, a:b] + kept[: 2 * STATE]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        new = gates[STATE:] * kept[2 * STATE :]
+        new += given[2 * STATE :, a:b]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= gates[:STATE]
+        after += new
+        for whole, part in zip(out, (state, gates, kept[2 * STATE :], new, after), strict=True):
+            whole[:, a:b] = part
+        state = after
+    return out
+
+
+def backward(p: Parameters, window: Window, states: States, back: np.ndarray, gradients: Parameters) -> None:
+    """Carry the gradient ``back`` of the states to the start of the window and add up those of the parameters."""
+    hold, reset, new = states.gates[:STATE], states.gates[STATE:], states.new
+    of_new = (1 - hold) * (1 - new * new)
+    of_hold = (states.before - new) * hold * (1 - hold)
+    of_reset = of_new * states.recalled * reset * (1 - reset)
+    slopes = np.stack((of_hold, of_reset, of_new * reset))
+    turned = np.ascontiguousarray(p["recur"].T)
+    ahead = back[:, :0]
+    for a, b in zip(window.edges[-2::-1], window.edges[:0:-1]):
+        gradient = back[:, a:b]
+        gradient[:, : ahead.shape[1]] += ahead
+        slopes[:, :, a:b] *= gradient
+        ahead = turned @ slopes[:, :, a:b].reshape(3 * STATE, b - a)
+        ahead += gradient * hold[:, a:b]
+    gradients["recur"] += slopes.reshape(3 * STATE, -1) @ states.before.T
+    slopes[2] = back * of_new
+    order = np.argsort(window.read, kind="stable")
+    starts = np.flatnonzero(np.diff(window.read[order], prepend=-1))
+    of_input = slopes.reshape(3 * STATE, -1).take(order, axis=1)
+    gradients["input"][:, window.read[order[starts]]] += np.add.reduceat(of_input, starts, axis=1)
+
+
+def choose(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the chosen row of each column, and ``logits`` turned into probabilities."""
+    logits -= logits.max(axis=0)
+    found = logits[chosen, np.arange(len(chosen))]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=0)
+    logits /= total
+    return found - np.log(total), logits
 
 
 def predict(p: Parameters, states: np.ndarray, target: np.ndarray, gradients: Parameters | None = None
             ) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of each target word, and with ``gradients`` also the gradient of the states."""
-    rows, of_class, of_word = np.arange(len(target)), target // CLASS_WORDS, target % CLASS_WORDS
-    logs = log_softmax(states @ p["class_weight"] + p["class_bias"])
-    found = logs[rows, of_class]
+    of_class, of_word = np.divmod(target, CLASS_WORDS)
+    found, error = choose(p["class_weight"] @ states + p["class_bias"], of_class)
     back = None
     if gradients is not None:
-        error = np.exp(logs)
-        error[rows, of_class] -= 1
-        gradients["class_weight"] += states.T @ error
-        gradients["class_bias"] += error.sum(axis=0)
-        back = error @ p["class_weight"].T
+        error[of_class, np.arange(len(target))] -= 1
+        gradients["class_weight"] += error @ states.T
+        gradients["class_bias"] += error.sum(axis=1, keepdims=True)
+        back = p["class_weight"].T @ error
     order = np.argsort(of_class, kind="stable")
-    for members in np.split(order, np.flatnonzero(np.diff(of_class[order])) + 1):
+    edges = np.searchsorted(of_class[order], np.arange(CLASSES + 1))
+    for c, members in enumerate(np.split(order, edges[1:-1])):
         if not len(members):
             continue
-        c, own, place = of_class[members[0]], states[members], np.arange(len(members))
-        logs = log_softmax(own @ p["word_weight"][c] + p["word_bias"][c])
-        found[members] += logs[place, of_word[members]]
+        own = states.take(members, axis=1)
+        logs, error = choose(p["word_weight"][c] @ own + p["word_bias"][c], of_word[members])
+        found[members] += logs
         if gradients is not None:
-            error = np.exp(logs)
-            error[place, of_word[members]] -= 1
-            gradients["word_weight"][c] += own.T @ error
-            gradients["word_bias"][c] += error.sum(axis=0)
-            back[members] += error @ p["word_weight"][c].T
+            error[of_word[members], np.arange(len(members))] -= 1
+            gradients["word_weight"][c] += error @ own.T
+            gradients["word_bias"][c] += error.sum(axis=1, keepdims=True)
+            back[:, members] += p["word_weight"][c].T @ error
     return found, back
 
 
@@ -106,20 +177,6 @@ def groups(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
     return (order[start : start + TOGETHER] for start in range(0, len(order), TOGETHER))
 
 
-def windows(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """Words of some texts, longest first: per window the texts' numbers and the words of each place."""
-    order = np.array(sorted(range(len(texts)), key=lambda i: -len(texts[i])), np.int64)
-    lengths = np.array([len(texts[i]) for i in order])
-    for start in range(0, int(lengths.max(initial=0)), WINDOW):
-        running = order[: int((lengths > start).sum())]
-        parts = [texts[i][start : start + WINDOW] for i in running]
-        block = np.zeros((len(parts), WINDOW), np.int64)
-        for row, part in zip(block, parts, strict=True):
-            row[: len(part)] = part
-        sizes = np.array([len(part) for part in parts])
-        yield running, [block[: int((sizes > at).sum()), at] for at in range(int(sizes.max()))]
-
-
 class Learner:
     """Parameters with the running moments that scale their updates."""
 
@@ -142,38 +199,18 @@ class Learner:
 
 def run(p: Parameters, texts: list[np.ndarray], learner: Learner | None = None) -> np.ndarray:
     """Natural log probability of each text; with a ``learner`` (whose parameters ``p`` is), learns from them."""
+    order = np.argsort([-len(text) for text in texts], kind="stable")
     scores = np.zeros(len(texts))
-    state = np.zeros((len(texts), STATE), np.float32)
-    last = np.zeros(len(texts), np.int64)  # word 0 ends a text, and so comes before the first word
-    for running, places in windows(texts):
-        own, before, states, saved = state[running], last[running], [], []
-        for target in places:
-            n = len(target)
-            own[:n], kept = step(p, before[:n].copy(), own[:n].copy())
-            states.append(own[:n].copy())
-            saved.append(kept)
-            before[:n] = target
-        state[running], last[running] = own, before
-        target = np.concatenate(places)
+    state = np.zeros((STATE, len(texts)), np.float32)
+    for window in windows([texts[i] for i in order], WINDOW if learner else SCORED_WINDOW):
+        states = forward(p, window, state)
+        state = states.after[:, window.edges[-2] :]
         gradients = {name: np.zeros_like(value) for name, value in p.items()} if learner else None
-        found, back = predict(p, np.concatenate(states), target, gradients)
-        np.add.at(scores, np.concatenate([running[: len(place)] for place in places]), found)
+        found, back = predict(p, states.after, window.target, gradients)
+        for a, b in zip(window.edges, window.edges[1:]):
+            scores[: b - a] += found[a:b]
         if learner:
-            learn_window(p, np.split(back, np.cumsum([len(s) for s in states])[:-1]), saved, gradients)
-            learner.update(gradients, len(target))
+            backward(p, window, states, back, gradients)
+            learner.update(gradients, len(window.target))
+    scores[order] = scores.copy()
     return scores
-
-
-def learn_window(p: Parameters, back: list[np.ndarray], saved: list[tuple], gradients: Parameters) -> None:
-    """Carry the states' gradients back to the start of the window."""
-    ahead = np.zeros((len(back[0]), STATE), np.float32)
-    inputs = []
-    for gradient, kept in zip(reversed(back), reversed(saved), strict=True):
-        n = len(gradient)
-        ahead[:n], of_input, of_kept = step_back(p, ahead[:n] + gradient, kept)
-        gradients["recur"] += kept[1].T @ of_kept
-        inputs.append(of_input)
-    words, inputs = np.concatenate([kept[0] for kept in reversed(saved)]), np.concatenate(inputs)
-    order = np.argsort(words, kind="stable")
-    starts = np.flatnonzero(np.diff(words[order], prepend=-1))
-    gradients["input"][words[order[starts]]] += np.add.reduceat(inputs[order], starts, axis=0)
