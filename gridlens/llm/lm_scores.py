@@ -78,10 +78,15 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def vocabulary_of(counts: DataFrame) -> Vocabulary:
+    """Totals and most frequent words of ``counts``.
+
+    The table is sorted across tasks first, so that only the words held reach
+    the driver, not as many from every task.
+    """
     total, distinct, ends = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0))
     ).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(HELD_COUNTS).collect()
+    top = saved(counts.where(F.col("word") != END).orderBy(F.desc("n"), "word")).limit(HELD_COUNTS).collect()
     words = [END, *(bytes(row.word) for row in top)]
     return Vocabulary(words, [ends, *(row.n for row in top)], total, distinct)
 
