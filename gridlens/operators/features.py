@@ -108,13 +108,13 @@ def ewm_horizon(alpha: float, min_weight: float = EWM_MIN_WEIGHT) -> int:
 
 
 def ewm_block_rows(alphas) -> int:
-    """Block length that keeps the in-block weights ``(1 - a)^-k`` finite."""
+    """Block length that keeps the in-block weights ``(1 - a)^-k`` and their sums finite."""
     limit = 280.0
     rows = 4096
     for a in alphas:
         if a < 1.0:
             per_row = math.log10(1.0 / (1.0 - a))
-            rows = min(rows, int(limit / per_row) - ewm_horizon(a))
+            rows = min(rows, int(limit / per_row))
     return max(rows, 16)
 
 
@@ -130,19 +130,20 @@ def ewm_means(
 
     ``w_i = (1 - alpha)^i`` with ``i`` counting rows back.  Inside each
     halo block the weights are rewritten as ``(1 - alpha)^(t - k)`` for the
-    row's local index ``k``; the common factor cancels in the ratio, so
+    row's place ``k`` in its block, negative in the halo; the common factor cancels in the ratio, so
     numerator and denominator are plain running sums of ``x_k (1 -
     alpha)^-k`` -- one pass, no arrays.  Blocks are short enough to keep
     those factors finite and the halo covers every weight of at least
-    1e-16; older terms inside the block add less than that.  ``alphas``
-    maps an output column to its smoothing factor.
+    1e-16; older terms inside the block add less than that.  ``order`` holds
+    consecutive whole numbers.  ``alphas`` maps an output column to its
+    smoothing factor.
     """
     horizon = max(ewm_horizon(a) for a in alphas.values())
     block = block_rows or ewm_block_rows(alphas.values())
 
     def build(d, w):
         run = w.rowsBetween(Window.unboundedPreceding, 0)
-        d = d.withColumn("_ewm_k", (F.row_number().over(w) - 1).cast("double"))
+        d = d.withColumn("_ewm_k", (F.col(order) - F.col("_hb") * block).cast("double"))
         x = F.col(value)
         cols = {}
         for name, a in alphas.items():

@@ -23,6 +23,8 @@ from gridlens.storage import materialize, source_version, stage_path
 
 SERIES = "AT"
 GAP_SIZES = list(range(2, 95, 4))
+#: Long gaps, for which the imputer changes its method.
+LONG_GAP_SIZES = list(range(100, 476, 75))
 N_ANCHORS = 24
 
 TRIAL_SCHEMA = T.StructType([
@@ -42,13 +44,16 @@ def series_rows(spark: SparkSession, data_dir: str, country: str = SERIES) -> Da
     )
 
 
-def trial_table(rows: DataFrame, sizes=GAP_SIZES, n_anchors: int = N_ANCHORS) -> DataFrame:
-    """Gap sizes x anchors: ``p = 1 + floor(j (N - 100) / n_anchors)``, ``j = 0..n_anchors-1``."""
+def trial_table(rows: DataFrame, sizes=GAP_SIZES, n_anchors: int = N_ANCHORS, room: int = 100) -> DataFrame:
+    """Gap sizes x anchors: ``p = 1 + floor(j (N - room) / n_anchors)``, ``j = 0..n_anchors-1``.
+
+    ``room`` keeps the last anchor's gap and the two rows after it inside the series.
+    """
     spark = rows.sparkSession
     total = rows.select(F.count(F.lit(1))).scalar()
     return spark.range(n_anchors).select(
         F.explode(F.array(*[F.lit(int(s)) for s in sizes])).alias("n"),
-        (F.lit(1) + F.floor(F.col("id") * (total - 100) / n_anchors)).cast("long").alias("anchor"),
+        (F.lit(1) + F.floor(F.col("id") * (total - room) / n_anchors)).cast("long").alias("anchor"),
     )
 
 
@@ -206,7 +211,7 @@ def imputer_trials(rows: DataFrame, trials: DataFrame) -> DataFrame:
 
 
 def imputer_comparison_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight fill methods scored on hidden AT windows of many sizes and anchors.
+    """Eight fill methods scored on hidden AT windows of 2 to 475 rows at many anchors.
 
     Methods: nearest, linear, quadratic, weekday profile, exponential
     smoothing, harmonic regression, and both model forecasts smoothed
@@ -214,8 +219,8 @@ def imputer_comparison_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     written to the stage folder and returned.
     """
     rows = series_rows(spark, data_dir).persist()
-    trials = trial_table(rows)
-    path = _trial_path(spark, data_dir, "imputer_sweep")
+    trials = trial_table(rows).unionByName(trial_table(rows, LONG_GAP_SIZES, room=max(LONG_GAP_SIZES) + 5))
+    path = _trial_path(spark, data_dir, "imputer_sweep_to_long_gaps")
     return materialize(imputer_trials(rows, trials), path)
 
 

@@ -228,7 +228,7 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str, period: int = WEE
 
 
 def stl_decomposition(spark: SparkSession, data_dir: str, period: int = WEEK_ROWS) -> DataFrame:
-    """Trend, weekly season and remainder by iterated cycle-subseries and trend smoothing."""
+    """Trend, weekly season and remainder by locally weighted regression."""
     out = smooth_decompose(load_positions(spark, data_dir), KEYS, "pos", "load_actual", period)
     return out.select("country", "utc_timestamp", "load_actual", "trend", "season", "remainder")
 
@@ -238,7 +238,7 @@ def multi_seasonal_decomposition(spark: SparkSession, data_dir: str,
     """Trend, daily, weekly and yearly seasons and remainder per country.
 
     A season needs two full cycles of history; with less (the yearly one on
-    short tables) it is zero.
+    short tables) it is null.
     """
     out = multi_seasonal_decompose(load_positions(spark, data_dir), KEYS, "pos", "load_actual", periods)
     return out.select(
