@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import (
     byte_bpe,
+    centroids,
     decontaminate,
     html_text,
     line_templates,
     lm_scores,
+    mixing,
     ngram_quality,
     rule_cascade,
     secrets,
     simhash,
     url_filter,
 )
-from gridlens.llm.tables import read_table
+from gridlens.llm.tables import read_table, saved
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +118,27 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document by word counts and by the recurrent language model."""
     return lm_scores.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, its squared distance, and how tight each cluster and the whole are."""
+    assigned, centres = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    assigned = saved(assigned)
+    inertia = dict(map(tuple, assigned.groupBy("cluster").agg(F.sum("distance")).collect()))  # one row a cluster
+    digests = [hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest() for centre in centres]
+    of_cluster = lambda values, kind: F.array(*map(F.lit, values)).cast(f"array<{kind}>")[F.col("cluster")]
+    return assigned.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        of_cluster([inertia.get(i, 0) for i in range(len(centres))], "long").alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"),
+        of_cluster(digests, "string").alias("centroid_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix of all sources takes."""
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken)
