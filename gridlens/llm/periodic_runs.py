@@ -113,7 +113,7 @@ def repetitive_positions(words: np.ndarray, min_length: int, min_copies: int) ->
     words part the text into stretches, and within these the same holds
     again.  Ends when little more would go.
     """
-    positions, size = np.arange(len(words)), len(words) + 1
+    positions, size = np.arange(len(words)), 2 * len(words)
     while 10 * len(positions) < 9 * size:
         size = len(positions)
         stretch = np.cumsum(np.diff(positions, prepend=-2) != 1)
