@@ -33,6 +33,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored below the shared folder, so that a lost executor repeats nothing before it."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def fingerprint(*parts: object) -> str:
     """Short stable digest of the inputs and parameters of a stage."""
     h = hashlib.sha1("|".join(str(p) for p in parts).encode("utf-8"))
