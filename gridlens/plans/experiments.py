@@ -24,7 +24,7 @@ from gridlens.storage import materialize, source_version, stage_path
 SERIES = "AT"
 GAP_SIZES = list(range(2, 95, 4))
 #: Long gaps, for which the imputer changes its method.
-LONG_GAP_SIZES = list(range(100, 476, 75))
+LONG_GAP_SIZES = list(range(100, 476, 25))
 N_ANCHORS = 24
 
 TRIAL_SCHEMA = T.StructType([
