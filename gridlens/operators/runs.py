@@ -32,17 +32,19 @@ def log_runs(metrics: DataFrame, experiment: str, params: dict, path: str) -> st
     """Append one row per series and metric.
 
     ``metrics`` holds ``series`` (string) and one column per metric.  All
-    rows share a new ``run_id``; parameters are stored as JSON text.
+    rows share a new ``run_id``.  Parameters are stored as JSON text:
+    ``params``, or each series' own from a ``params`` column of ``metrics``.
     """
     run_id = uuid.uuid4().hex
-    metric_cols = [c for c in metrics.columns if c != "series"]
+    metric_cols = [c for c in metrics.columns if c not in ("series", "params")]
+    own = F.col("params") if "params" in metrics.columns else F.lit(json.dumps(params, sort_keys=True))
     recs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metric_cols])
     rows = metrics.select(
         F.lit(run_id).alias("run_id"),
         F.lit(experiment).alias("experiment"),
         F.col("series").cast("string").alias("series"),
         F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("logged_at"),
-        F.lit(json.dumps(params, sort_keys=True)).alias("params"),
+        own.alias("params"),
         F.inline(recs),
     )
     rows.write.mode("append").parquet(path)

@@ -2,7 +2,7 @@
 
 Every area gets its own ridge regression on one- and two-week load lags,
 daily and weekly Fourier terms, station temperature, degree flags and the
-calendar.  Fits are per (area, fold) groups of summed normal equations, so
+calendar.  Fits come from running totals of each area's normal equations, so
 the job scales with the number of areas and never gathers an area's rows.
 """
 
@@ -20,7 +20,6 @@ from gridlens.plans.impute import filled_area_panel
 from gridlens.sources.feeds import read_areas, read_holidays
 
 AREA = ["area_id"]
-HISTORY = 4 * HORIZON
 L2 = 1e-3
 N_FOLDS = 10
 
@@ -59,13 +58,13 @@ def _sizes(feats: DataFrame) -> DataFrame:
 def forecast_area_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the final 7 days of 15-minute load of every area with at least two weeks of rows.
 
-    Each area's model is fitted on the four weeks up to its cutoff (its
+    Each area's model is fitted on all rows up to its cutoff (its
     673rd-from-last row).  Parameters and pooled errors are appended to the
     run log.
     """
     feats, names = area_model_inputs(spark, data_dir, filled=True)
     folds = fold_table(_sizes(feats), AREA, 1, min_history=HORIZON)
-    pred = backtest(feats, names, folds, AREA, "slot", "load_actual", HISTORY, L2)
+    pred = backtest(feats, names, folds, AREA, "slot", "load_actual", None, L2)
     out = pred.select(
         "area_id", "utc_timestamp", (F.col("slot") - F.col("test_start") + 1).cast("int").alias("horizon_step"),
         F.col("load_actual").alias("actual"), "forecast", F.col("naive").alias("_naive"),
@@ -74,7 +73,7 @@ def forecast_area_load(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
         F.avg(F.abs(F.col("_naive") - F.col("actual"))).alias("naive_mae"),
     )
-    log_runs(metrics, "forecast_area_load", {"history_rows": HISTORY, "l2": L2}, run_log_path(spark, data_dir))
+    log_runs(metrics, "forecast_area_load", {"history": "all", "l2": L2}, run_log_path(spark, data_dir))
     return out.drop("_naive")
 
 
@@ -86,7 +85,7 @@ def backtest_area_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feats, names = area_model_inputs(spark, data_dir, filled=False)
     folds = fold_table(_sizes(feats), AREA, N_FOLDS, min_history=2 * HORIZON)
-    pred = backtest(feats, names, folds, AREA, "slot", "load_actual", HISTORY, L2)
+    pred = backtest(feats, names, folds, AREA, "slot", "load_actual", None, L2)
     scored = pred.where(F.col("raw_load").isNotNull())
     err = F.abs(F.col("forecast") - F.col("raw_load"))
     naive = F.abs(F.col("naive") - F.col("raw_load"))
@@ -103,6 +102,6 @@ def backtest_area_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     log_runs(
         out.select(F.concat_ws("/", F.col("area_id").cast("string"), F.col("fold").cast("string")).alias("series"),
                    "mae", "naive_mae"),
-        "backtest_area_forecasts", {"history_rows": HISTORY, "l2": L2, "folds": N_FOLDS}, run_log_path(spark, data_dir),
+        "backtest_area_forecasts", {"history": "all", "l2": L2, "folds": N_FOLDS}, run_log_path(spark, data_dir),
     )
     return out

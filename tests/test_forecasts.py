@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from gridlens.plans import area_jobs, area_models, modeling
@@ -49,3 +51,21 @@ def test_table_that_fails_its_check_is_written_anew(spark, tmp_path):
     for _ in range(2):
         assert materialize(build, path, spark=spark, on_write=lambda stored: None).count() == 3
     assert len(written) == 2
+
+
+def test_search_never_gets_worse_and_each_country_logs_its_own_setting(spark, mid_dir):
+    feats, names = modeling.forecast_inputs(spark, mid_dir)
+    tried = modeling.search_settings(feats, names).toPandas()
+    best = tried.groupby(["country", "round"]).mae.min().groupby("country").cummin().unstack()
+    assert (best[3] <= best[1]).all() and (best[3] < best[1]).any()
+    assert not tried.duplicated(["country", "l2", "history_weeks"]).any()
+    made = modeling.forecast_load_by_series(spark, mid_dir).toPandas()
+    made["naive"] = modeling.forecast_inputs(spark, mid_dir)[0].select("country", "utc_timestamp", "naive").toPandas().merge(
+        made[["country", "utc_timestamp"]], how="right")["naive"]
+    errors = (made.forecast - made.actual).abs().groupby(made.country).mean()
+    assert (errors < (made.naive - made.actual).abs().groupby(made.country).mean()).sum() >= 5
+    runs = modeling.compare_forecast_runs(spark, mid_dir).where("experiment = 'forecast_load_by_series'").toPandas()
+    tuned = modeling.tune_forecast_params(spark, mid_dir).toPandas().set_index("country")
+    logged = {row.series: json.loads(row.best_params) for row in runs.itertuples()}
+    assert logged == {c: {"l2": row.l2, "history_weeks": row.history_weeks} for c, row in tuned.iterrows()}
+    assert len({str(p) for p in logged.values()}) > 1
