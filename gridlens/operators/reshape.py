@@ -2,30 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.numeric import nan_to_null
 
 
-def columns_by_prefix(columns: Iterable[str], exclude: Sequence[str] = ("utc_timestamp", "cet_cest_timestamp"),
-                      width: int = 2) -> dict[str, list[str]]:
-    """Group column names by their first ``width`` characters (the series code)."""
-    groups: dict[str, list[str]] = {}
-    for c in columns:
-        if c in exclude:
-            continue
-        groups.setdefault(c[:width], []).append(c)
-    return groups
-
-
-def select_by_prefix(df: DataFrame, prefix: str, keep: Sequence[str] = ("utc_timestamp",)) -> DataFrame:
-    """Keep ``keep`` plus every column starting with ``prefix``."""
-    return df.select(*keep, *[c for c in df.columns if c.startswith(prefix) and c not in keep])
-
-
 def unpivot_measures(
     df: DataFrame,
     ts: str,
@@ -52,16 +36,6 @@ def unpivot_measures(
     return df.select(F.col(ts), F.inline(F.array(*structs)))
 
 
-def filter_series(df: DataFrame, col: str, include: Sequence[str] | None = None,
-                  exclude: Sequence[str] | None = None) -> DataFrame:
-    """Keep or drop series by key value (``IN`` / ``NOT IN``)."""
-    if include is not None:
-        df = df.where(F.col(col).isin(list(include)))
-    if exclude is not None:
-        df = df.where(~F.col(col).isin(list(exclude)))
-    return df
-
-
 def filter_time_range(df: DataFrame, ts: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Inclusive time range; either bound may be omitted."""
     if start is not None:
@@ -84,64 +58,3 @@ def trim_to_common_start(df: DataFrame, keys: Sequence[str], ts: str, value: str
     """
     start = first_valid_time(df, keys, ts, value).select(F.max("first_valid_ts")).scalar()
     return df.where(F.col(ts) >= start)
-
-
-def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with any missing value in ``cols``."""
-    return df.dropna(subset=list(cols))
-
-
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select ``mapping`` keys in order and rename them to its values."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns by a name-to-type map; absent names are ignored."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in df.columns})
-
-
-def select_by_type(df: DataFrame, numeric: bool = True) -> DataFrame:
-    """Pick numeric (or non-numeric) columns from the schema."""
-    num = {"double", "float", "int", "bigint", "smallint", "tinyint", "decimal"}
-    pick = [f.name for f in df.schema.fields if (f.dataType.simpleString().split("(")[0] in num) == numeric]
-    return df.select(*pick)
-
-
-def select_by_suffix(df: DataFrame, suffix: str) -> DataFrame:
-    return df.select(*[c for c in df.columns if c.endswith(suffix)])
-
-
-def shift_series_clock(df: DataFrame, key: str, ts: str, offsets_minutes: Mapping[str, int] | Column) -> DataFrame:
-    """Move the clock of some series back by a number of minutes.
-
-    ``offsets_minutes`` is either a mapping from key value to minutes or a
-    column holding the minutes per row.  Series with offset 0 are unchanged.
-    """
-    if isinstance(offsets_minutes, Mapping):
-        off: Column = F.lit(0)
-        for k, m in offsets_minutes.items():
-            off = F.when(F.col(key) == F.lit(k), F.lit(m)).otherwise(off)
-    else:
-        off = offsets_minutes
-    return df.withColumn(ts, F.timestamp_add("MINUTE", -off, F.col(ts)))
-
-
-def stack_panels(*dfs: DataFrame) -> DataFrame:
-    """``UNION ALL`` by column name; missing columns become NULL."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
-def stack_distinct(*dfs: DataFrame) -> DataFrame:
-    """Union followed by duplicate removal."""
-    return stack_panels(*dfs).distinct()
-
-
-def melt_profile(df: DataFrame, ids: Sequence[str], value_cols: Sequence[str], var: str = "hour",
-                 val: str = "value", var_type: str = "int") -> DataFrame:
-    """Turn per-hour columns into ``(ids, var, val)`` rows; ``var`` is parsed from the digits of the name."""
-    out = df.unpivot(list(ids), list(value_cols), var, val)
-    return out.withColumn(var, F.regexp_extract(F.col(var), r"(\d+)", 1).cast(var_type))
