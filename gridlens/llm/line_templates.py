@@ -27,6 +27,9 @@ MIN_TOKENS = 5
 #: Documents that must share a field value before it belongs to a template.
 MIN_DOCUMENTS = 3
 
+#: A line of this many tokens repeats no other by chance: it goes from the second document on.
+LONG_LINE = 40
+
 #: Share of a line's fields that must repeat a template.
 MIN_SHARED_FIELDS = 0.6
 
@@ -41,7 +44,7 @@ def line_tokens(line: Column) -> Column:
 
 
 def template_fields(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per document and distinct line: ``doc, line, leaf, fields``."""
+    """One row per document and distinct line: ``doc, line, n, leaf, fields``; ``n`` counts its tokens."""
     lines = F.explode(F.array_distinct(F.split(text_col, "\n"))).alias("line")
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), lines)
     rows = rows.select("doc", F.xxhash64("line").alias("line"), line_tokens(F.col("line")).alias("tokens"))
@@ -52,16 +55,20 @@ def template_fields(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     cuts = [LEADING_TOKENS + 1 + F.floor(rest * i / F.col("n_fields")).cast("int") for i in range(FIELDS + 1)]
     fields = [F.xxhash64(F.slice("tokens", a, b - a)) for a, b in zip(cuts, cuts[1:])]
     fields = F.slice(F.array(*fields), F.lit(1), F.col("n_fields"))
-    return rows.select("doc", "line", F.xxhash64("n", *leading).alias("leaf"), fields.alias("fields"))
+    return rows.select("doc", "line", "n", F.xxhash64("n", *leading).alias("leaf"), fields.alias("fields"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``(doc, lines)``: hashes of the lines in which a document repeats a template.
 
-    The first document of a template, by id, does not repeat it.
+    The first document of a template, by id, does not repeat it.  A long
+    line that only two documents share, word for word, repeats in the second.
     """
     lines = saved(template_fields(docs, id_col, text_col))
+    pairs = lines.where(F.col("n") >= LONG_LINE).groupBy("line").agg(
+        F.count("*").alias("n"), F.min("doc").alias("first"), F.max("doc").alias("doc"))
+    pairs = pairs.where((F.col("n") == 2) & (F.col("first") < F.col("doc"))).select("doc", "line")
     shared_leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
     lines = lines.join(shared_leaves.select("leaf"), "leaf", "left_semi")
     fields = lines.select("doc", "line", "leaf", F.size("fields").alias("n_fields"), F.posexplode("fields"))
@@ -71,7 +78,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     again = fields.join(constant, "field").where(F.col("first") < F.col("doc"))
     again = again.groupBy("doc", "line", "n_fields").agg(F.count("*").alias("n"))
     again = again.where(F.col("n") >= MIN_SHARED_FIELDS * F.col("n_fields"))
-    return again.groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    return again.select("doc", "line").union(pairs).groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -63,6 +63,15 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_long_line_of_two_documents_stays_in_the_first(spark):
+    passage = " ".join(f"shared{i}" for i in range(60))
+    own = [" ".join(f"own{i}x{k}" for k in range(80)) for i in range(3)]
+    short = "a line of eleven words that two of the documents share"
+    rows = [(1, f"{own[0]}\n{passage}\n{short}"), (2, f"{passage}\n{own[1]}\n{short}"), (3, own[2]), (3, own[2])]
+    found = line_templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.text) for row in found) == [rows[0], (2, f"{own[1]}\n{short}"), rows[2], rows[3]]
+
+
 def test_template_lines_are_dropped_but_for_the_first(spark):
     own = ["alpha beta gamma delta epsilon zeta " + " ".join(f"own{i}x{k}y" for k in "abcdefghijkl") for i in range(5)]
     own = [line.replace("alpha", f"start{chr(97 + i)}") for i, line in enumerate(own)]
