@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -64,8 +65,8 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_long_line_of_two_documents_stays_in_the_first(spark):
-    passage = " ".join(f"shared{i}" for i in range(60))
-    own = [" ".join(f"own{i}x{k}" for k in range(80)) for i in range(3)]
+    words = ["".join(pair) for pair in itertools.product("abcdefghijklmnopqrs", repeat=2)]
+    passage, *own = (" ".join(words[i : i + 80]) for i in range(0, 320, 80))
     short = "a line of eleven words that two of the documents share"
     rows = [(1, f"{own[0]}\n{passage}\n{short}"), (2, f"{passage}\n{own[1]}\n{short}"), (3, own[2]), (3, own[2])]
     found = line_templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
