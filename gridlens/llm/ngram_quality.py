@@ -17,9 +17,15 @@ from gridlens.llm.tables import saved
 #: Longest n-gram of the model.
 ORDER = 3
 
-#: Trusted documents to which the model is fitted; the rest set the thresholds.
+#: Trusted documents to which the model is fitted at most; the rest set the thresholds.
 TRUSTED_DOCUMENTS = 1000
 
+#: Share of each language's trusted documents that may go into the model.
+FITTED_SHARE = 0.5
+
+#: Standard deviations that one document's perplexity may lie above a threshold set by one other document.
+FEW_DOCUMENTS_MARGIN = 4.0
+
 #: Share of a language's trusted documents that the threshold keeps.
 KEPT_SHARE = 0.995
 
@@ -110,24 +116,57 @@ def perplexities(docs: DataFrame, model: tuple, text_col: str = "text") -> DataF
     return tokens.groupBy("__row", *kept).agg(*sums).drop("__row")
 
 
+def fitted_documents(trusted: DataFrame) -> DataFrame:
+    """The documents ``doc`` of ``(doc, lang)`` to which the model is fitted.
+
+    They are a share of every language's documents, drawn by hash.  A
+    language with two documents or more has one on either side: its lowest
+    hash never goes into the model, and its highest does first.
+    """
+    drawn = trusted.withColumn("draw", F.struct(F.xxhash64("doc"), "doc"))
+    ends = drawn.groupBy(F.col("lang").alias("of")).agg(F.min("draw").alias("low"), F.max("draw").alias("high"))
+    drawn = drawn.join(F.broadcast(ends), F.col("lang").eqNullSafe(F.col("of")))
+    is_high = F.col("draw") == F.col("high")
+    in_share = F.pmod(F.xxhash64("doc", F.lit("fitted")), F.lit(1000)) < 1000 * FITTED_SHARE
+    drawn = drawn.where((F.col("draw") != F.col("low")) & (is_high | in_share))
+    return drawn.orderBy(is_high.desc(), "draw").limit(TRUSTED_DOCUMENTS).select("doc")
+
+
+def language_thresholds(rest: DataFrame) -> DataFrame:
+    """``(lang, threshold)`` from the ``(lang, perplexity)`` of trusted documents outside the model.
+
+    The threshold is the language's quantile.  A quantile of few documents
+    is uncertain, so a margin is added that shrinks with their number.
+    """
+    of_log = F.log("perplexity")
+    limits = rest.groupBy("lang").agg(
+        F.percentile_approx("perplexity", KEPT_SHARE, 10_000).alias("quantile"),
+        F.count("*").alias("n"), F.var_pop(of_log).alias("variance"))
+    spread = F.sqrt(limits.agg(F.sum(F.col("n") * F.col("variance")) / F.sum("n")).scalar())
+    margin = F.exp(FEW_DOCUMENTS_MARGIN * spread / F.col("n"))
+    return limits.select("lang", (F.col("quantile") * margin).alias("threshold"))
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> DataFrame:
     """One row per document: ``id, lang, n_words, perplexity, threshold, kept``.
 
     ``labels`` has the id and ``quality``, 1 for trusted text.  A language
-    without trusted documents has no threshold and keeps all its documents.
-    A text without words has the average perplexity.
+    with fewer than two trusted documents has no threshold of its own and keeps
+    all its documents.  A text without words has the average perplexity.
+    Repeated rows are judged alike, and an empty table gives an empty one.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     trusted = labels.where("quality = 1").select(F.col(id_col).alias("doc")).distinct()
-    sample = saved(trusted.orderBy(F.xxhash64("doc"), "doc").limit(TRUSTED_DOCUMENTS))
+    trusted = saved(docs.select("doc", "lang").join(trusted, "doc", "left_semi").distinct())
+    sample = saved(fitted_documents(trusted))
     model = fit(docs.join(F.broadcast(sample), "doc", "left_semi"))
 
     scored = saved(perplexities(docs, model))
     rest = scored.join(trusted.join(sample, "doc", "left_anti"), "doc", "left_semi")
     average = rest.agg(F.sum("log_p") / F.sum("n_words")).first()[0] or 0.0
     smoothed = F.exp(-(F.col("log_p") + PRIOR_WORDS * average) / (F.col("n_words") + PRIOR_WORDS))
-    limits = rest.groupBy("lang").agg(F.percentile_approx(smoothed, KEPT_SHARE, 10_000).alias("threshold"))
+    limits = language_thresholds(rest.select("lang", smoothed.alias("perplexity")))
     judged = scored.withColumn("perplexity", smoothed).join(F.broadcast(limits), "lang", "left")
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return judged.select(F.col("doc").alias(id_col), F.col("lang").alias(lang_col), "n_words", "perplexity",

@@ -83,6 +83,24 @@ def test_template_lines_are_dropped_but_for_the_first(spark):
     assert found == {0: rows[0][1], **{i: own[i] for i in range(1, 5)}, None: None, 7: ""}
 
 
+def test_lines_of_one_document_count_once(spark):
+    own = [" ".join(f"{word}{'xyz'[i]}" for word in "one two three four five six seven eight".split()) for i in range(3)]
+    notice = "printed in the year {} by the press of this town for all its many readers"
+    several = "\n".join(notice.format(year) for year in (1901, 1902, 1903))
+    rows = [(1, f"{own[0]}\n{several}"), (2, f"{own[1]}\n{own[2]}\n{notice.format(1904)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, line_templates.drop_repeated_lines(docs.union(docs)).distinct().collect())) == rows
+    assert line_templates.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_of_very_many_documents_are_dropped(spark):
+    own = lambda i: " ".join(f"{word}{chr(97 + i)}" for word in "one two three four five six seven eight nine".split())
+    rows = [(i, f"{own(i)}\nAll rights reserved.\nNo\n" + ("See below" if i < 19 else "")) for i in range(25)]
+    found = {row.doc_id: row.text for row in line_templates.drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: text if i == 0 else text.replace("All rights reserved.\n", "") for i, text in rows}
+
+
 def test_copies_keep_their_lines(spark):
     text = "\n".join(f"line {chr(97 + i)} of a text that was copied as a whole" for i in range(5))
     docs = spark.createDataFrame([(i, text) for i in range(6)], "doc_id long, text string")
@@ -142,3 +160,17 @@ def test_model_of_trusted_text_sums_to_one_and_tells_noise(spark, monkeypatch):
     labels = spark.createDataFrame([(i, 1) for i in range(120)], "doc_id long, quality int")
     kept = {row.doc_id: row.kept for row in ngram_quality.judge_documents(docs, labels).collect()}
     assert sum(kept[i] for i in range(120)) >= 118 and not any(kept[200 + i] for i in range(10)) and kept[300]
+
+
+def test_few_trusted_documents_still_reject_noise(spark):
+    draw = random.Random(10)
+    rows = [(f"{lang}{i}", " ".join(draw.choices([f"{lang}{w}" for w in range(12)], k=80)), lang)
+            for lang, n in (("en", 30), ("de", 4), ("fr", 2), ("it", 1)) for i in range(n)]
+    rows += [(f"noise {lang}", " ".join(f"z{draw.random()}" for _ in range(80)), lang) for lang in ("en", "de", "fr", "it")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string")
+    labels = docs.where("doc_id not like 'noise%'").selectExpr("doc_id", "1 as quality")
+    found = {row.doc_id: row for row in ngram_quality.judge_documents(docs, labels).collect()}
+    assert {row.lang for row in found.values() if row.threshold is None} == {"it"}
+    assert [doc for doc, row in found.items() if not row.kept and row.lang != "fr"] == ["noise en", "noise de"]
+    assert not found["noise fr"].kept or found["noise fr"].perplexity <= found["noise fr"].threshold
+    assert ngram_quality.judge_documents(docs.limit(0), labels).count() == 0
