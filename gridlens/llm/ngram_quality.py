@@ -152,8 +152,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """One row per document: ``id, lang, n_words, perplexity, threshold, kept``.
 
     ``labels`` has the id and ``quality``, 1 for trusted text.  A language
-    with fewer than two trusted documents has no threshold of its own and keeps
-    all its documents.  A text without words has the average perplexity.
+    without trusted documents has no threshold and keeps all its documents; one
+    with a single trusted document has a threshold that the model knows nothing of.  A text without words has the average perplexity.
     Repeated rows are judged alike, and an empty table gives an empty one.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))

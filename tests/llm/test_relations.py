@@ -166,11 +166,11 @@ def test_few_trusted_documents_still_reject_noise(spark):
     draw = random.Random(10)
     rows = [(f"{lang}{i}", " ".join(draw.choices([f"{lang}{w}" for w in range(12)], k=80)), lang)
             for lang, n in (("en", 30), ("de", 4), ("fr", 2), ("it", 1)) for i in range(n)]
-    rows += [(f"noise {lang}", " ".join(f"z{draw.random()}" for _ in range(80)), lang) for lang in ("en", "de", "fr", "it")]
+    rows += [(f"noise {lang}", " ".join(f"z{draw.random()}" for _ in range(80)), lang) for lang in ("en", "de", "fr", "it", "nl")]
     docs = spark.createDataFrame(rows, "doc_id string, text string, lang string")
     labels = docs.where("doc_id not like 'noise%'").selectExpr("doc_id", "1 as quality")
     found = {row.doc_id: row for row in ngram_quality.judge_documents(docs, labels).collect()}
-    assert {row.lang for row in found.values() if row.threshold is None} == {"it"}
-    assert [doc for doc, row in found.items() if not row.kept and row.lang != "fr"] == ["noise en", "noise de"]
-    assert not found["noise fr"].kept or found["noise fr"].perplexity <= found["noise fr"].threshold
+    assert all((row.threshold is None) == (row.lang == "nl") for row in found.values())
+    rejected = {doc for doc, row in found.items() if not row.kept}
+    assert {"noise en", "noise de"} <= rejected <= {"noise en", "noise de", "noise fr", "noise it"}
     assert ngram_quality.judge_documents(docs.limit(0), labels).count() == 0
