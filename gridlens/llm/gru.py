@@ -1,7 +1,7 @@
 """A small gated recurrent language model in numpy.
 
-Words come in ranks by frequency, cut into classes of equal size; the output
-is factored into the class and the word within it.  Texts run side by side,
+Words come in ranks by frequency, cut into as many classes as each has words;
+the output is factored into the class and the word within it.  Texts run side by side,
 the longest first, and each carries its state from window to window, so a
 text of any length is scored and learnt whole.  Gradients reach back to the
 start of the window.
@@ -17,9 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-CLASSES = 16
-CLASS_WORDS = 16
-WORDS = CLASSES * CLASS_WORDS
+#: Classes of the smallest model, each of as many words, and the number of training words up to which it serves.
+CLASSES = 32
+SMALL_CORPUS = 100_000_000
+
 STATE = 16
 
 #: Words of each text between updates, and texts that run side by side.
@@ -34,16 +35,22 @@ LEARNING_RATE = 0.02
 Parameters = dict[str, np.ndarray]
 
 
+def vocabulary_size(training_words: int) -> int:
+    """Number of the model's words: a square number that grows with the fourth root of the corpus."""
+    return round(CLASSES * max(1.0, training_words / SMALL_CORPUS) ** 0.125) ** 2
+
+
 def first_parameters(counts: np.ndarray, seed: int = 7) -> Parameters:
-    """Parameters that start as the unigram model of ``counts``, which holds a count per word."""
+    """Parameters that start as the unigram model of ``counts``, which holds a count per word, a square number."""
     draw = np.random.default_rng(seed)
-    share = (counts + 0.5).reshape(CLASSES, CLASS_WORDS, 1)
+    classes = round(len(counts) ** 0.5)
+    share = (counts + 0.5).reshape(classes, classes, 1)
     return {
-        "input": draw.normal(0, 0.1, (3 * STATE, WORDS)).astype(np.float32),
+        "input": draw.normal(0, 0.1, (3 * STATE, len(counts))).astype(np.float32),
         "recur": draw.normal(0, STATE**-0.5, (3 * STATE, STATE)).astype(np.float32),
-        "class_weight": np.zeros((CLASSES, STATE), np.float32),
+        "class_weight": np.zeros((classes, STATE), np.float32),
         "class_bias": np.log(share.sum(axis=1)).astype(np.float32),
-        "word_weight": np.zeros((CLASSES, CLASS_WORDS, STATE), np.float32),
+        "word_weight": np.zeros((classes, classes, STATE), np.float32),
         "word_bias": np.log(share).astype(np.float32),
     }
 
@@ -147,7 +154,8 @@ def choose(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def predict(p: Parameters, states: np.ndarray, target: np.ndarray, gradients: Parameters | None = None
             ) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of each target word, and with ``gradients`` also the gradient of the states."""
-    of_class, of_word = np.divmod(target, CLASS_WORDS)
+    classes = len(p["class_weight"])
+    of_class, of_word = np.divmod(target, classes)
     found, error = choose(p["class_weight"] @ states + p["class_bias"], of_class)
     back = None
     if gradients is not None:
@@ -156,7 +164,7 @@ def predict(p: Parameters, states: np.ndarray, target: np.ndarray, gradients: Pa
         gradients["class_bias"] += error.sum(axis=1, keepdims=True)
         back = p["class_weight"].T @ error
     order = np.argsort(of_class, kind="stable")
-    edges = np.searchsorted(of_class[order], np.arange(CLASSES + 1))
+    edges = np.searchsorted(of_class[order], np.arange(classes + 1))
     for c, members in enumerate(np.split(order, edges[1:-1])):
         if not len(members):
             continue

@@ -1,7 +1,7 @@
 """Log-likelihood of documents under a recurrent language model trained on the corpus.
 
-Words are counted over all training documents.  The most frequent ones, a
-fixed number, are the model's own vocabulary; every other word is the model's
+Words are counted over all training documents.  The most frequent ones are
+the model's own vocabulary, which grows with the corpus; every other word is the model's
 "rare word" times its smoothed share among rare words, so the probabilities
 of all texts sum to one.  Training is data-parallel: in each round every task
 learns from its part of the training documents, and the parameters are
@@ -34,14 +34,12 @@ HELD_COUNTS = 200_000
 #: Stands after the last word of each text; no word holds white space.
 END = b"\n"
 
-#: The model's word 0 is ``END``, and its last word stands for all rare words.
-RARE = gru.WORDS - 1
-
 
 class Vocabulary(NamedTuple):
     """Counts of the training words: totals, and those of the most frequent words in order.
 
-    The first ``RARE`` words are the model's own.
+    The first ``rare`` words are the model's own; ``END`` is its word 0, and
+    its last word, ``rare``, stands for all others.
     """
 
     words: list[bytes]
@@ -49,13 +47,17 @@ class Vocabulary(NamedTuple):
     total: int
     distinct: int
 
+    @property
+    def rare(self) -> int:
+        return gru.vocabulary_size(self.total) - 1
+
     @property
     def rare_total(self) -> int:
-        return self.total - sum(self.counts[:RARE])
+        return self.total - sum(self.counts[: self.rare])
 
     @property
     def rare_distinct(self) -> int:
-        return self.distinct - sum(count > 0 for count in self.counts[:RARE])
+        return self.distinct - sum(count > 0 for count in self.counts[: self.rare])
 
 
 def is_held_out(id_col: Column) -> Column:
@@ -107,10 +109,10 @@ class Reader:
 
 def train(docs: DataFrame, text_col: str, vocabulary: Vocabulary) -> gru.Parameters:
     """Parameters after all rounds; each round learns from another part of ``docs``."""
-    start = np.zeros(gru.WORDS)
-    own = vocabulary.counts[:RARE]
+    start = np.zeros(vocabulary.rare + 1)
+    own = vocabulary.counts[: vocabulary.rare]
     start[: len(own)] = own
-    start[RARE] = vocabulary.rare_total
+    start[-1] = vocabulary.rare_total
     parameters = gru.first_parameters(start)
     for part in range(ROUNDS):
         texts_of_part = docs.where(F.pmod(F.xxhash64(text_col), F.lit(ROUNDS)) == part).select(text_col)
@@ -120,14 +122,14 @@ def train(docs: DataFrame, text_col: str, vocabulary: Vocabulary) -> gru.Paramet
 
 def average(docs: DataFrame, vocabulary: Vocabulary, parameters: gru.Parameters) -> gru.Parameters:
     """Parameters learnt by each task from its part of ``docs``, averaged by words."""
-    own = vocabulary._replace(words=vocabulary.words[:RARE], counts=vocabulary.counts[:RARE])
+    own = vocabulary._replace(words=vocabulary.words[: vocabulary.rare], counts=vocabulary.counts[: vocabulary.rare])
     shared = docs.sparkSession.sparkContext.broadcast((own, parameters))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, parameters = shared.value
         reader, learner, words = Reader(vocabulary), gru.Learner(parameters), 0
         for batch in batches:
-            read = [np.minimum(reader.read(text)[0], RARE) for text in texts(batch.column(0))]
+            read = [np.minimum(reader.read(text)[0], vocabulary.rare) for text in texts(batch.column(0))]
             words += sum(map(len, read))
             for group in gru.groups(read):
                 gru.run(learner.p, [read[i] for i in group], learner)
@@ -166,8 +168,8 @@ def read_documents(docs: DataFrame, vocabulary: Vocabulary, parameters: gru.Para
             read, sums, unheld = [], [], []
             for text in texts(batch.column(1)):
                 ranks, words = reader.read(text)
-                logs, rare = log_counts[ranks], ranks >= RARE
-                read.append(np.minimum(ranks, RARE))
+                logs, rare = log_counts[ranks], ranks >= vocabulary.rare
+                read.append(np.minimum(ranks, vocabulary.rare))
                 sums.append((len(ranks), (counts[ranks] > 0).sum(), rare.sum(), logs.sum(), logs[rare].sum()))
                 unheld.append(np.array([xxhash.xxh64_intdigest(word, 42) for word in words], np.uint64).view(np.int64))
             scores = np.zeros(len(read))
@@ -189,7 +191,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``base_score`` is the log10 probability by smoothed word counts alone,
     ``score`` that of the recurrent model.  Held-out documents are scored but
     neither counted nor learnt from.  A null text has only its end; rows that
-    repeat an id are scored each for itself.
+    repeat an id are scored each for itself, and an empty table gives an empty one.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     training = docs.where(~is_held_out(F.col("doc")))
