@@ -18,7 +18,7 @@ from gridlens.storage import source_version
 from gridlens.streaming.area_stream import (
     CURRENT_SCHEMA,
     _bucket,
-    _month,
+    _quarter,
     file_stream,
     merge_readings,
     stream_root,
@@ -36,7 +36,7 @@ SCORE_SCHEMA = T.StructType([
     T.StructField("naive_mae", T.DoubleType()),
     T.StructField("worse_than_naive", T.BooleanType()),
     T.StructField("part", T.IntegerType()),
-    T.StructField("month", T.DateType()),
+    T.StructField("quarter", T.DateType()),
 ])
 
 
@@ -65,19 +65,19 @@ class ForecastMonitor:
 
     def __init__(self, spark: SparkSession, root: str, areas: DataFrame):
         self.areas = areas
-        self.current = VersionedTable(spark, f"{root}/current", CURRENT_SCHEMA, ["part", "month"])
-        self.scores = VersionedTable(spark, f"{root}/scores", SCORE_SCHEMA, ["part", "month"])
+        self.current = VersionedTable(spark, f"{root}/current", CURRENT_SCHEMA, ["part", "quarter"])
+        self.scores = VersionedTable(spark, f"{root}/scores", SCORE_SCHEMA, ["part", "quarter"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         checked = with_validity(batch, self.areas).persist()
         merged, touched = merge_readings(self.current, checked, batch_id)
         times = checked.where("reason is null").select("area_id", F.explode(F.array("utc_timestamp", a_week_later("utc_timestamp"))).alias("at"))
-        changed = times.select(_bucket("area_id").alias("part"), _month("at").alias("month")).distinct().persist()
-        months = F.explode(F.array("month", F.add_months("month", -1))).alias("month")
+        changed = times.select(_bucket("area_id").alias("part"), _quarter("at").alias("quarter")).distinct().persist()
+        months = F.explode(F.array("quarter", F.add_months("quarter", -3))).alias("quarter")
         needed = changed.select("part", months).distinct()
-        scores = daily_scores(self.current.read().join(needed, ["part", "month"], "left_semi"))
-        scores = scores.withColumns({"part": _bucket("area_id"), "month": F.trunc("day", "month")})
-        self.scores.replace(scores.join(changed, ["part", "month"], "left_semi"), changed, batch_id)
+        scores = daily_scores(self.current.read().join(needed, ["part", "quarter"], "left_semi"))
+        scores = scores.withColumns({"part": _bucket("area_id"), "quarter": F.trunc("day", "quarter")})
+        self.scores.replace(scores.join(changed, ["part", "quarter"], "left_semi"), changed, batch_id)
         for table in (merged, touched, changed, checked):
             table.unpersist()
 
