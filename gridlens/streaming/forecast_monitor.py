@@ -69,16 +69,16 @@ class ForecastMonitor:
         self.scores = VersionedTable(spark, f"{root}/scores", SCORE_SCHEMA, ["part", "quarter"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checked = with_validity(batch, self.areas).persist()
-        merged, touched = merge_readings(self.current, checked, batch_id)
+        checked = with_validity(batch, self.areas)
+        _, touched = merge_readings(self.current, checked, batch_id)
         times = checked.where("reason is null").select("area_id", F.explode(F.array("utc_timestamp", a_week_later("utc_timestamp"))).alias("at"))
         changed = times.select(_bucket("area_id").alias("part"), _quarter("at").alias("quarter")).distinct().persist()
-        months = F.explode(F.array("quarter", F.add_months("quarter", -3))).alias("quarter")
-        needed = changed.select("part", months).distinct()
+        quarters = F.explode(F.array("quarter", F.add_months("quarter", -3))).alias("quarter")
+        needed = changed.select("part", quarters).distinct()
         scores = daily_scores(self.current.read().join(needed, ["part", "quarter"], "left_semi"))
         scores = scores.withColumns({"part": _bucket("area_id"), "quarter": F.trunc("day", "quarter")})
         self.scores.replace(scores.join(changed, ["part", "quarter"], "left_semi"), changed, batch_id)
-        for table in (merged, touched, changed, checked):
+        for table in (touched, changed):
             table.unpersist()
 
 
