@@ -139,21 +139,20 @@ def ward_labels(profiles: DataFrame, ids: Sequence[str], vector: str, ks: Sequen
     return units.join(labelled, "unit").select(*ids, F.inline(pairs).alias("k", "cluster"))
 
 
-def _nearest(vec: Column, centers: np.ndarray) -> tuple[Column, Column]:
-    """Index of and distance to the nearest of ``centers`` for an array column."""
-    dims = centers.shape[1]
-    dists = []
-    for c in centers:
-        sq = None
-        for d in range(dims):
-            term = (vec[d] - F.lit(float(c[d]))) * (vec[d] - F.lit(float(c[d])))
-            sq = term if sq is None else sq + term
-        dists.append(sq)
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    idx = F.lit(None).cast("int")
-    for i in reversed(range(len(dists))):
-        idx = F.when(dists[i] == best, F.lit(i)).otherwise(idx)
-    return idx, F.sqrt(best)
+def _nearest(vec: Column, centers: np.ndarray) -> Column:
+    """Number of the nearest of ``centers`` to an array column, and the distance.
+
+    The centres are data of a function, not part of an expression, which
+    Spark would compile anew for every set of centres.
+    """
+    @F.pandas_udf("cluster int, dist double")
+    def search(vectors: pd.Series) -> pd.DataFrame:
+        apart = np.zeros((len(vectors), len(centers)))
+        for a, b in zip(np.stack(vectors).T if len(vectors) else (), centers.T):
+            apart += (a[:, None] - b[None, :]) ** 2
+        return pd.DataFrame({"cluster": apart.argmin(1).astype("int32"), "dist": np.sqrt(apart.min(1))})
+
+    return search(vec)
 
 
 def lloyd_labels(points: DataFrame, id_col: str, vector: str, k: int, seed: int = 21,
@@ -161,7 +160,7 @@ def lloyd_labels(points: DataFrame, id_col: str, vector: str, k: int, seed: int
     """k-means clusters of ``vector`` rows iterated to a fixed point.
 
     MLlib k-means gives the start; Lloyd steps (exact means computed by a
-    grouped aggregation, reassignment by an expression over the ``k``
+    grouped aggregation, reassignment to the nearest of the ``k``
     centres) run until no point moves.  An emptied cluster is reseeded with
     the point farthest from its centre.  Returns ``id_col, cluster, dist``.
     """
@@ -173,8 +172,7 @@ def lloyd_labels(points: DataFrame, id_col: str, vector: str, k: int, seed: int
     dims = centers.shape[1]
     pts = points.select(id_col, vector).persist()
     for _ in range(max_iter):
-        idx, dist = _nearest(F.col(vector), centers)
-        labelled = pts.select(id_col, vector, idx.alias("cluster"), dist.alias("dist"))
+        labelled = pts.select(id_col, vector, _nearest(F.col(vector), centers).alias("_to")).select(id_col, vector, "_to.*")
         stats = labelled.groupBy("cluster").agg(
             F.count(F.lit(1)).alias("n"),
             *[F.avg(F.col(vector)[d]).alias(f"m{d}") for d in range(dims)],
@@ -193,5 +191,4 @@ def lloyd_labels(points: DataFrame, id_col: str, vector: str, k: int, seed: int
         if not missing and np.array_equal(new, centers):
             break
         centers = new
-    idx, dist = _nearest(F.col(vector), centers)
-    return pts.select(id_col, idx.alias("cluster"), dist.alias("dist"))
+    return pts.select(id_col, _nearest(F.col(vector), centers).alias("_to")).select(id_col, "_to.*")

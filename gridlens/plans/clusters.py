@@ -11,7 +11,7 @@ from gridlens.operators.profiles import HOUR_COLUMNS, complete_days, day_hour_su
 from gridlens.plans.area_jobs import area_shapes
 from gridlens.plans.feeds import load_long
 from gridlens.sources.feeds import table_path
-from gridlens.storage import materialize, source_version, stage_path
+from gridlens.storage import checkpointed, materialize, source_version, stage_path
 
 KS = list(range(2, 7))
 HOLDOUT_DAYS = 7
@@ -75,7 +75,8 @@ def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_area_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters (k = 2..6) of areas' normalised daily load shapes, with distance to the cluster mean."""
-    shapes = area_shapes(spark, data_dir).persist()
+    # One row per area: stored in as few parts as its size asks for, since every step of every search is a job over them.
+    shapes = checkpointed(area_shapes(spark, data_dir))
     parts = [lloyd_labels(shapes, "area_id", "shape", k).withColumn("k", F.lit(k)) for k in KS]
     out = parts[0]
     for p in parts[1:]:
