@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.operators.impute import impute_by_gap_length
+from gridlens.operators.resample import upsample
 from tests.helpers import column, series_frame
 
 
@@ -24,3 +25,13 @@ def test_known_rows_are_filled_in_without_a_shuffle(spark):
     depth = lines[top].index("Union")
     second = next(i for i, line in enumerate(lines[top + 1:], top + 1) if line[depth:].startswith("+-"))
     assert not any("Exchange" in line for line in lines[:second])
+
+
+def test_upsampling_shuffles_coarse_rows_only(spark):
+    df = series_frame(spark, {"A": [0, 4, None, 8, None]}, step_minutes=60)
+    out = upsample(df, ["country"], "utc_timestamp", ["load_actual"], ["pos"])
+    assert column(out, "load_actual", order="utc_timestamp") == [0, 1, 2, 3, 4, 4.5, 5, 5.5, 6, 6.5, 7, 7.5, 8, 8, 8, 8, 8]
+    assert column(out, "pos", order="utc_timestamp") == [p for p in range(4) for _ in range(4)] + [4]
+    lines = plan(out)
+    made = max(i for i, line in enumerate(lines) if "Generate explode" in line)
+    assert made < min(i for i, line in enumerate(lines) if "Exchange" in line)
