@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.operators.features import lag_features
 from gridlens.operators.forecast import HORIZON
-from gridlens.operators.sequence import DEFAULT_BLOCK_ROWS, halo_apply
 from gridlens.plans.area_jobs import LAG_OFFSETS
 from gridlens.plans.areas import regular_panel, with_validity
 from gridlens.sources.feeds import read_area_load, read_areas
@@ -20,46 +20,24 @@ from gridlens.sources.feeds import read_area_load, read_areas
 STEP_MINUTES = 15
 
 
-def known_versions(valid: DataFrame, offsets: list[int], horizon: int = HORIZON) -> DataFrame:
-    """Per area quarter hour, ``_known_L``: its load as known when it served as lag ``L``.
-
-    As lag ``L`` it serves a forecast that is issued ``L - horizon`` steps
-    after it.  Null where no version had arrived, or the version was null.
-    """
-    def known(offset: int) -> F.Column:
-        issued = F.timestamp_add("MINUTE", F.lit((offset - horizon) * STEP_MINUTES), F.col("utc_timestamp"))
-        arrived = F.when(F.col("received_at") <= issued, F.col("received_at"))
-        return F.max_by("load_actual", arrived).alias(f"_known_{offset}")
-
-    return valid.groupBy("area_id", "utc_timestamp").agg(*map(known, offsets))
-
-
-def lag_known_versions(panel: DataFrame, valid: DataFrame, offsets: list[int] = LAG_OFFSETS) -> DataFrame:
+def lag_known_versions(panel: DataFrame, valid: DataFrame, offsets: list[int] = LAG_OFFSETS, horizon: int = HORIZON) -> DataFrame:
     """``panel`` with ``known_L`` for every offset, and ``leaks``.
 
-    ``leaks`` counts the offsets at which the latest version differs from
-    the one known at the issue time.  Lags up to a block of rows come from
-    one window; farther ones, a year back, from a join on the shifted row.
+    ``known_L`` is the load ``L`` rows earlier as known ``horizon`` steps
+    before the row: null where no version had arrived, or the version was
+    null.  ``leaks`` counts the offsets at which the latest version differs.
+    Every quarter hour's versions travel together, in one column for all offsets.
     """
-    rows = panel.join(known_versions(valid, offsets), ["area_id", "utc_timestamp"], "left")
-
-    def lags(frame: DataFrame, chosen: list[int], base: int) -> DataFrame:
-        def build(d: DataFrame, w) -> DataFrame:
-            known = {L: F.lag(f"_known_{L}", L - base).over(w) for L in chosen}
-            latest = {L: F.lag("load_actual", L - base).over(w) for L in chosen}
-            return d.withColumns({f"known_{L}": known[L] for L in chosen} | {f"_latest_{L}": latest[L] for L in chosen})
-
-        return halo_apply(frame, ["area_id"], "slot", max(chosen) - base, 0, build)
-
-    near = [L for L in offsets if L <= DEFAULT_BLOCK_ROWS]
-    far = [L for L in offsets if L > DEFAULT_BLOCK_ROWS]
-    out = lags(rows, near, 0) if near else rows
-    if far:
-        moved = lags(rows, far, min(far)).select(
-            "area_id", (F.col("slot") + min(far)).alias("slot"), *[f"{kind}_{L}" for L in far for kind in ("known", "_latest")])
-        out = out.join(moved, ["area_id", "slot"], "left")
-    leaks = sum((~F.col(f"known_{L}").eqNullSafe(F.col(f"_latest_{L}"))).cast("int") for L in offsets)
-    return out.select(*panel.columns, *[f"known_{L}" for L in offsets], leaks.alias("leaks"))
+    versions = valid.groupBy("area_id", "utc_timestamp").agg(F.collect_set(F.struct("received_at", "load_actual")).alias("_versions"))
+    rows = panel.join(versions, ["area_id", "utc_timestamp"], "left")
+    rows = lag_features(rows, ["area_id"], "slot", "_versions", offsets, lag_name="_versions_{L}")
+    issued = F.timestamp_add("MINUTE", F.lit(-horizon * STEP_MINUTES), F.col("utc_timestamp"))
+    rows = rows.withColumn("_issued", issued)
+    latest = lambda found: F.array_max(found)["load_actual"]  # the one that arrived last
+    known = {L: latest(F.filter(f"_versions_{L}", lambda v: v["received_at"] <= F.col("_issued"))) for L in offsets}
+    rows = rows.withColumns({f"known_{L}": of for L, of in known.items()})
+    leaks = sum((~F.col(f"known_{L}").eqNullSafe(latest(F.col(f"_versions_{L}")))).cast("int") for L in offsets)
+    return rows.select(*panel.columns, *[f"known_{L}" for L in offsets], leaks.alias("leaks"))
 
 
 def point_in_time_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

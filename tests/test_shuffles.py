@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators.impute import impute_by_gap_length
 from gridlens.operators.resample import upsample
+from gridlens.plans.point_in_time import lag_known_versions
 from tests.helpers import column, series_frame
 
 
@@ -35,3 +36,10 @@ def test_upsampling_shuffles_coarse_rows_only(spark):
     lines = plan(out)
     made = max(i for i, line in enumerate(lines) if "Generate explode" in line)
     assert made < min(i for i, line in enumerate(lines) if "Exchange" in line)
+
+
+def test_versions_of_all_offsets_travel_together(spark):
+    panel = series_frame(spark, {"A": [1, 2, 3]}).selectExpr("1L as area_id", "utc_timestamp", "slot", "load_actual")
+    valid = panel.withColumn("received_at", F.col("utc_timestamp"))
+    lines = plan(lag_known_versions(panel, valid, [672, 673, 35712]))
+    assert sum("REPARTITION" in line or "Exchange hash" in line for line in lines) <= 4
