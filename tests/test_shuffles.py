@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.operators.forecast import backtest, fold_table, forecast_features
 from gridlens.operators.impute import impute_by_gap_length
 from gridlens.operators.resample import upsample
 from gridlens.plans.point_in_time import lag_known_versions
@@ -38,6 +41,16 @@ def test_upsampling_shuffles_coarse_rows_only(spark):
     assert made < min(i for i, line in enumerate(lines) if "Exchange" in line)
 
 
+def test_fits_use_the_rows_as_the_features_left_them(spark):
+    df = series_frame(spark, {"A": list(range(30)), "B": list(range(30))})
+    feats, names = forecast_features(df, ["country"], "pos", "load_actual", "slot", horizon=2)
+    folds = fold_table(df.groupBy("country").agg(F.count("*").alias("_n")), ["country"], 2, horizon=2)
+    made = backtest(feats, names, folds, ["country"], "pos", "load_actual", None, 1e-3)
+    # Of the two sides that meet per piece of history, only the fold edges are dealt out for it.
+    dealt = [line for line in plan(made) if re.search(r"Exchange hashpartitioning\(country#\w+, _piece#\w+, \d+\), ENSURE", line)]
+    assert len(dealt) == 1
+
+
 def test_versions_of_all_offsets_travel_together(spark):
     panel = series_frame(spark, {"A": [1, 2, 3]}).selectExpr("1L as area_id", "utc_timestamp", "slot", "load_actual")
     valid = panel.withColumn("received_at", F.col("utc_timestamp"))
