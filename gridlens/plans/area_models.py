@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from gridlens.functions.calendar import degree_flags, is_weekend, slot_of
 from gridlens.operators.forecast import HORIZON, backtest, fold_table, forecast_features
 from gridlens.operators.runs import log_runs, run_log_path
-from gridlens.plans.area_jobs import area_weather_panel
+from gridlens.plans.area_jobs import with_station_weather
+from gridlens.plans.areas import regular_panel
 from gridlens.plans.feeds import flag_holidays
 from gridlens.plans.impute import filled_area_panel
 from gridlens.sources.feeds import read_areas, read_holidays
@@ -24,35 +25,27 @@ L2 = 1e-3
 N_FOLDS = 10
 
 
-def area_model_inputs(spark: SparkSession, data_dir: str, filled: bool) -> tuple[DataFrame, list[str]]:
-    """Panel rows with weather, calendar and forecast features.
+def area_model_inputs(spark: SparkSession, data_dir: str, filled: bool) -> tuple[DataFrame, list[str], DataFrame]:
+    """Panel rows with weather, calendar and forecast features; the features' names; each area's row count.
 
     ``filled`` picks the gap-filled panel (final forecasts) or the raw
     panel (backtests, where filling could see the test block).
     """
-    weather = area_weather_panel(spark, data_dir).select(
-        "area_id", "utc_timestamp", "slot", F.col("load_actual").alias("raw_load"), "temperature"
-    )
-    if filled:
-        loads = filled_area_panel(spark, data_dir).select("area_id", "utc_timestamp", "load_actual")
-        panel = weather.join(loads, ["area_id", "utc_timestamp"], "left")
-    else:
-        panel = weather.withColumn("load_actual", F.col("raw_load"))
+    panel = filled_area_panel(spark, data_dir) if filled else regular_panel(spark, data_dir)
+    panel = panel.select("area_id", "utc_timestamp", "slot", "load_actual")
+    rows = with_station_weather(spark, data_dir, panel).drop("station_id", "radi_direct", "radi_diffuse")
     countries = read_areas(spark, data_dir).select("area_id", "country")
     hdd, cdd = degree_flags("temperature")
-    panel = panel.join(countries, "area_id", "left").withColumns({
-        "day": F.to_date("utc_timestamp"),
-        "is_weekend": is_weekend("utc_timestamp"),
-        "hdd": hdd, "cdd": cdd,
-        "abs_slot": slot_of("utc_timestamp"),
-    })
-    panel = flag_holidays(panel, read_holidays(spark, data_dir))
-    feats, names = forecast_features(panel, AREA, "slot", "load_actual", "abs_slot")
-    return feats.persist(), names
 
+    def derive(found: DataFrame) -> DataFrame:
+        found = found.join(F.broadcast(countries), "area_id", "left").withColumns({
+            "day": F.to_date("utc_timestamp"), "is_weekend": is_weekend("utc_timestamp"), "hdd": hdd, "cdd": cdd,
+            "abs_slot": slot_of("utc_timestamp"),
+        })
+        return flag_holidays(found, read_holidays(spark, data_dir))
 
-def _sizes(feats: DataFrame) -> DataFrame:
-    return feats.groupBy(*AREA).agg(F.count(F.lit(1)).alias("_n"))
+    feats, names = forecast_features(rows, AREA, "slot", "load_actual", "abs_slot", derive=derive)
+    return feats, names, panel.groupBy(*AREA).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def forecast_area_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +55,8 @@ def forecast_area_load(spark: SparkSession, data_dir: str) -> DataFrame:
     673rd-from-last row).  Parameters and pooled errors are appended to the
     run log.
     """
-    feats, names = area_model_inputs(spark, data_dir, filled=True)
-    folds = fold_table(_sizes(feats), AREA, 1, min_history=HORIZON)
+    feats, names, sizes = area_model_inputs(spark, data_dir, filled=True)
+    folds = fold_table(sizes, AREA, 1, min_history=HORIZON)
     pred = backtest(feats, names, folds, AREA, "slot", "load_actual", None, L2)
     out = pred.select(
         "area_id", "utc_timestamp", (F.col("slot") - F.col("test_start") + 1).cast("int").alias("horizon_step"),
@@ -83,12 +76,12 @@ def backtest_area_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     Models and their inputs see only rows before each fold's test block;
     errors are measured against the unfilled load.
     """
-    feats, names = area_model_inputs(spark, data_dir, filled=False)
-    folds = fold_table(_sizes(feats), AREA, N_FOLDS, min_history=2 * HORIZON)
+    feats, names, sizes = area_model_inputs(spark, data_dir, filled=False)
+    folds = fold_table(sizes, AREA, N_FOLDS, min_history=2 * HORIZON)
     pred = backtest(feats, names, folds, AREA, "slot", "load_actual", None, L2)
-    scored = pred.where(F.col("raw_load").isNotNull())
-    err = F.abs(F.col("forecast") - F.col("raw_load"))
-    naive = F.abs(F.col("naive") - F.col("raw_load"))
+    scored = pred.where(F.col("load_actual").isNotNull())
+    err = F.abs(F.col("forecast") - F.col("load_actual"))
+    naive = F.abs(F.col("naive") - F.col("load_actual"))
     bounds = pred.groupBy("area_id", "fold").agg(
         F.min("utc_timestamp").alias("test_start"), F.max("utc_timestamp").alias("test_end")
     )
